@@ -10,11 +10,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docshift.model import ORDERS_COLLECTION, SOURCE_SCHEMAS
+from docshift.plans import approximate as approx
+from docshift.plans import corrected as cor
 from docshift.plans import documents as doc
+from docshift.plans import hierarchy as hier
+from docshift.plans import lookups as lk
+from docshift.plans import quality as qa
 from docshift.plans import relational as rel
 from docshift.plans.figures import customer_aggregates
-from docshift.plans.migration import ensure_collections
-from docshift.sources.tables import read_sales_tables
+from docshift.plans.migration import (
+    collections_dir,
+    employees_collection,
+    ensure_collections,
+    orders_collection,
+    write_collections,
+)
+from docshift.session import scratch_path
+from docshift.sources.collections import read_collection, read_json_documents, write_collection
+from docshift.sources.tables import read_sales_tables, read_table
+
+
+def _written(spark: SparkSession, df: DataFrame, purpose: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as a committed table in a new folder under the shared folder and return it
+    read back, so the result is durable and its lineage starts at the written files."""
+    path = scratch_path(spark, purpose)
+    write_collection(df, path, fmt)
+    return read_collection(spark, path, fmt=fmt)
 
 
 # Relational reports --------------------------------------------------------------------------
@@ -130,3 +152,184 @@ def unwound_overpayers_doc(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_document_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     c = ensure_collections(spark, source_dir)
     return doc.order_document_figures(c["orders"])
+
+
+# Reports without fan-out ---------------------------------------------------------------------
+
+def employee_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return cor.employee_order_value(t.employees, t.customers, t.order_headers, t.order_details)
+
+
+def office_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return cor.office_order_value(t.offices, t.employees, t.customers, t.order_headers, t.order_details)
+
+
+def country_true_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return cor.country_true_totals(t.customers, t.order_headers, t.order_details, t.payments)
+
+
+def real_overpayers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return cor.real_overpayers(t.customers, t.payments, t.order_headers, t.order_details)
+
+
+def allocated_line_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return cor.allocated_line_payments(t.products, t.order_details, t.order_headers, t.customers,
+                                       t.payments)
+
+
+# Approximate counts --------------------------------------------------------------------------
+
+def product_sales_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return approx.product_sales_approx(t.products, t.order_details, t.order_headers)
+
+
+def line_country_orders_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return approx.line_country_orders_approx(t.products, t.order_details, t.order_headers, t.customers)
+
+
+# Lookups, staging joins and the rows the migration loses ---------------------------------------
+
+def customers_with_order_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return lk.customers_with_order_numbers(t.customers, t.order_headers)
+
+
+def employee_order_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return lk.employee_order_lookup(t.employees, t.customers, t.order_headers)
+
+
+def payments_with_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return lk.payments_with_orders(t.payments, t.order_headers)
+
+
+def offices_with_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return lk.offices_with_employees(t.offices, t.employees)
+
+
+def lines_with_order_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return lk.lines_with_order_columns(t.order_details, t.order_headers)
+
+
+def payments_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return lk.payments_without_orders(t.payments, t.order_headers)
+
+
+def offices_without_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return lk.offices_without_employees(t.offices, t.employees)
+
+
+def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return lk.unsold_products(t.products, t.order_details)
+
+
+def employees_without_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return lk.employees_without_customers(t.employees, t.customers)
+
+
+def enriched_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return lk.enriched_lines(t.order_details, t.order_headers, t.customers, t.products)
+
+
+def quarantine_orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the lines whose order does not exist to a quarantine table and return it."""
+    t = read_sales_tables(spark, source_dir)
+    return _written(spark, lk.orphan_lines(t.order_details, t.order_headers), "quarantine/order_details")
+
+
+# Collections ---------------------------------------------------------------------------------
+
+def migrate_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Migrate the seven tables into the four collections and return the documents written per
+    collection. A rerun writes new committed versions, replacing the previous ones."""
+    return write_collections(spark, read_sales_tables(spark, source_dir), collections_dir(spark, source_dir))
+
+
+def build_orders_collection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and write the orders collection; returns it read back."""
+    t = read_sales_tables(spark, source_dir)
+    return _written(spark, orders_collection(t.order_headers, t.order_details, t.payments), "orders")
+
+
+def build_employees_collection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and write the employees collection; returns it read back."""
+    t = read_sales_tables(spark, source_dir)
+    return _written(spark, employees_collection(t.employees, t.offices), "employees")
+
+
+def orders_collection_json(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the orders collection as JSON Lines and read it back with its declared schema;
+    returns the documents and the rejected lines."""
+    t = read_sales_tables(spark, source_dir)
+    path = scratch_path(spark, "orders-json")
+    version = write_collection(orders_collection(t.order_headers, t.order_details, t.payments), path, "json")
+    return read_json_documents(spark, version, ORDERS_COLLECTION, f"{path}-parsed")
+
+
+def read_orders_collection_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders_collection_json(spark, source_dir)[0]
+
+
+def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lk.orders_without_lines(ensure_collections(spark, source_dir)["orders"])
+
+
+def order_lines_from_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lk.order_lines_from_documents(ensure_collections(spark, source_dir)["orders"])
+
+
+def order_fanout_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lk.order_fanout_rows(ensure_collections(spark, source_dir)["orders"])
+
+
+def employee_office_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lk.employee_office_fields(ensure_collections(spark, source_dir)["employees"])
+
+
+def migration_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.collection_checks(read_sales_tables(spark, source_dir), ensure_collections(spark, source_dir))
+
+
+# Landing and validation ----------------------------------------------------------------------
+
+def land_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read each of the seven tables whole with its declared schema, write it as Parquet under
+    the shared folder, and return the rows read and written per table."""
+    target = scratch_path(spark, "landing")
+    counts = []
+    for name in SOURCE_SCHEMAS:
+        df = read_table(spark, source_dir, name)
+        write_collection(df, f"{target}/{name}")
+        counts.append((name, df.count(), read_collection(spark, f"{target}/{name}").count()))
+    return spark.createDataFrame(counts, "tableName string, rowsRead bigint, rowsWritten bigint")
+
+
+def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count input-contract violations per table, column and rule, written as a table."""
+    return _written(spark, qa.source_violations(read_sales_tables(spark, source_dir)), "validation")
+
+
+# Hierarchy -----------------------------------------------------------------------------------
+
+def reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hier.reporting_chain(read_table(spark, source_dir, "employees"))
+
+
+def manager_subtree_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return hier.manager_subtree_totals(t.employees, t.customers, t.order_headers, t.order_details)

@@ -64,19 +64,23 @@ def read_collection(spark: SparkSession, path: str, schema: StructType | None =
 CORRUPT = "_corrupt_record"
 
 
-def read_json_documents(spark: SparkSession, path: str,
-                        schema: StructType) -> tuple[DataFrame, DataFrame]:
+def read_json_documents(spark: SparkSession, path: str, schema: StructType,
+                        staging_path: str) -> tuple[DataFrame, DataFrame]:
     """Read line-delimited JSON documents with a declared schema, never inferring one.
 
     Returns ``(documents, rejected)``: the lines that parse against the schema, and the raw text
     of those that do not, so that bad input is counted apart instead of turning into nulls.
     Decimals keep their exact cents, an empty list stays ``[]`` and a missing field reads as null.
+    The text is parsed once into a committed table under ``staging_path``, from which both
+    outputs are read, so the files are scanned once however the outputs are used.
     """
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
     raw = (spark.read.schema(with_corrupt)
            .option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", CORRUPT)
            .json(path))
-    documents = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    rejected = raw.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
+    write_collection(raw, staging_path)
+    parsed = read_collection(spark, staging_path)
+    documents = parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    rejected = parsed.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
     return documents, rejected
