@@ -19,6 +19,7 @@ from docshift.plans import lookups as lk
 from docshift.plans import quality as qa
 from docshift.plans import relational as rel
 from docshift.plans.figures import customer_aggregates
+from docshift.plans.incremental import merge_orders_collection
 from docshift.plans.migration import (
     collections_dir,
     employees_collection,
@@ -260,10 +261,26 @@ def migrate_collections(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_collections(spark, read_sales_tables(spark, source_dir), collections_dir(spark, source_dir))
 
 
-def build_orders_collection(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and write the orders collection; returns it read back."""
+def orders_collection_path(spark: SparkSession, source_dir: str) -> str:
+    """The stable place of the orders collection built from ``source_dir``."""
+    return f"{collections_dir(spark, source_dir)}/orders-only"
+
+
+def build_orders_collection(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Build and write the orders collection at ``target`` (default: a stable place for the
+    source folder) and return it read back. Safe to rerun after a stop: only committed
+    versions are ever read, so a stopped attempt leaves nothing visible and the rerun
+    publishes one complete copy."""
     t = read_sales_tables(spark, source_dir)
-    return _written(spark, orders_collection(t.order_headers, t.order_details, t.payments), "orders")
+    path = target or orders_collection_path(spark, source_dir)
+    write_collection(orders_collection(t.order_headers, t.order_details, t.payments), path)
+    return read_collection(spark, path)
+
+
+def merge_into_orders_collection(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+    """Merge the orders documents of the tables in ``source_dir`` into the collection at
+    ``target`` by orderNumber and return the merged collection."""
+    return merge_orders_collection(spark, read_sales_tables(spark, source_dir), target)
 
 
 def build_employees_collection(spark: SparkSession, source_dir: str) -> DataFrame:
