@@ -59,3 +59,34 @@ ends AS (
 SELECT e.employeeNumber, ends.current AS topEmployeeNumber, CAST(ends.depth AS BIGINT) AS depth
 FROM employees e LEFT JOIN ends ON ends.employeeNumber = e.employeeNumber
 """
+
+
+MANAGER_SUBTREE_TOTALS_SQL = """
+WITH RECURSIVE up(employeeNumber, ancestor, steps) AS (
+  SELECT employeeNumber, employeeNumber, 0 FROM employees
+  UNION ALL
+  SELECT u.employeeNumber, e.reportsTo, u.steps + 1
+  FROM up u JOIN employees e ON e.employeeNumber = u.ancestor
+  JOIN employees p ON p.employeeNumber = e.reportsTo
+  WHERE u.steps < (SELECT count(*) FROM employees)),
+pairs AS (SELECT DISTINCT employeeNumber, ancestor FROM up),
+on_cycle AS (SELECT DISTINCT employeeNumber FROM up WHERE steps > 0 AND ancestor = employeeNumber),
+lines AS (SELECT orderNumber, sum(quantityOrdered * priceEach) AS v FROM order_details GROUP BY orderNumber),
+own AS (
+  SELECT e.employeeNumber, count(DISTINCT c.customerNumber) AS customers,
+         count(DISTINCT o.orderNumber) AS orders, coalesce(sum(l.v), 0) AS v
+  FROM employees e
+  LEFT JOIN customers c ON c.salesRepEmployeeNumber = e.employeeNumber
+  LEFT JOIN order_headers o ON o.customerNumber = c.customerNumber
+  LEFT JOIN lines l ON l.orderNumber = o.orderNumber
+  GROUP BY e.employeeNumber)
+SELECT p.ancestor AS employeeNumber,
+       CASE WHEN max(k.employeeNumber) IS NULL THEN count(*) END AS subtreeEmployees,
+       CASE WHEN max(k.employeeNumber) IS NULL THEN sum(own.customers) END AS subtreeCustomers,
+       CASE WHEN max(k.employeeNumber) IS NULL THEN sum(own.orders) END AS subtreeOrders,
+       CASE WHEN max(k.employeeNumber) IS NULL THEN CAST(sum(own.v) AS DECIMAL(38,2)) END AS subtreeOrderValue
+FROM pairs p
+JOIN own ON own.employeeNumber = p.employeeNumber
+LEFT JOIN on_cycle k ON k.employeeNumber = p.ancestor
+GROUP BY p.ancestor
+"""
