@@ -53,13 +53,11 @@ def chain_roots(nodes: DataFrame, node: str, parent: str, max_rounds: int = 64)
             break
         ahead = state.select(F.col("node").alias("a_node"), F.col("anc").alias("a_anc"),
                              F.col("dist").alias("a_dist"), F.col("done").alias("a_done"))
-        joined = state.join(ahead, state["anc"] == ahead["a_node"], "left")
-        jump = ~F.col("done") & F.col("a_node").isNotNull()
-        state = _checkpoint(joined.select(
-            "node",
-            F.when(jump, F.col("a_anc")).otherwise(F.col("anc")).alias("anc"),
-            F.when(jump, F.col("dist") + F.col("a_dist")).otherwise(F.col("dist")).alias("dist"),
-            F.when(jump, F.col("a_done")).otherwise(F.col("done")).alias("done")))
+        open_ = state.where(~F.col("done"))
+        jumped = (open_.join(ahead, open_["anc"] == ahead["a_node"], "inner")
+                  .select("node", F.col("a_anc").alias("anc"), (F.col("dist") + F.col("a_dist")).alias("dist"),
+                          F.col("a_done").alias("done")))
+        state = _checkpoint(state.where(F.col("done")).unionByName(jumped))
         still = state.where(~F.col("done")).count()
         if still == pending:
             break

@@ -85,7 +85,8 @@ def _line_items(orders: DataFrame, *fields: str, keep: tuple[str, ...] = ("order
 
 def customers_without_orders_doc(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customer documents that no order document names, one row per customer number."""
-    return (customers.join(orders.select("customerNumber"), "customerNumber", "left_anti")
+    ordering = orders.select("customerNumber").where(F.col("customerNumber").isNotNull()).distinct()
+    return (customers.join(ordering, "customerNumber", "left_anti")
             .groupBy("customerNumber").agg(F.min("customerName").alias("customerName"))
             .orderBy("customerNumber"))
 
@@ -142,22 +143,32 @@ def office_sales_doc(employees: DataFrame, customers: DataFrame, orders: DataFra
     """Per embedded office of the employee documents (employees without an office form one
     null group; offices without employees are absent): customers, orders and embedded payment
     amount as in the employee report, and customers whose country is null or differs from the
-    office's; in the null group every customer differs."""
+    office's; in the null group every customer differs.
+
+    Customers are reduced per employee (partial aggregation absorbs an employee with a large
+    share of customers) before they meet the employee documents."""
     staff = employees.select("employeeNumber",
                              F.col("office.officeCode").alias("officeCode"),
                              F.col("office.city").alias("city"),
                              F.col("office.country").alias("officeCountry"))
-    cust = _represented(customers, orders, "country")
-    placed = staff.join(cust, staff["employeeNumber"] == cust["salesRepEmployeeNumber"], "left")
-    different = (F.col("customerNumber").isNotNull()
-                 & (F.col("officeCode").isNull() | differs("country", "officeCountry")))
+    offices_of_staff = staff.select(F.col("employeeNumber").alias("salesRepEmployeeNumber"),
+                                    F.col("officeCode").alias("repOffice"),
+                                    F.col("officeCountry").alias("repCountry"))
+    cust = _represented(customers, orders, "country").join(offices_of_staff, "salesRepEmployeeNumber", "inner")
+    different = F.col("repOffice").isNull() | differs("country", "repCountry")
+    per_rep = (cust.groupBy("salesRepEmployeeNumber")
+               .agg(F.count("customerNumber").alias("customers"),
+                    F.sum("orders").alias("orders"),
+                    F.sum("orderPaid").alias("paid"),
+                    F.count(F.when(different, F.lit(1))).alias("different")))
+    placed = staff.join(per_rep, staff["employeeNumber"] == per_rep["salesRepEmployeeNumber"], "left")
     return (placed.groupBy("officeCode")
             .agg(F.min("city").alias("city"),
                  F.min("officeCountry").alias("officeCountry"),
-                 F.count("customerNumber").cast("bigint").alias("numberOfCustomers"),
+                 F.coalesce(F.sum("customers"), F.lit(0)).cast("bigint").alias("numberOfCustomers"),
                  F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("numberOfOrders"),
-                 F.coalesce(total(F.sum("orderPaid")), _zero_money()).alias("totalOrderAmount"),
-                 F.count(F.when(different, F.lit(1))).cast("bigint").alias("customersFromDifferentCountry"))
+                 F.coalesce(total(F.sum("paid")), _zero_money()).alias("totalOrderAmount"),
+                 F.coalesce(F.sum("different"), F.lit(0)).cast("bigint").alias("customersFromDifferentCountry"))
             .orderBy(F.col("officeCode").asc_nulls_first()))
 
 

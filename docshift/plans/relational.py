@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docshift.functions import at_least_one, line_value, total
+from docshift.functions import at_least_one, total
 from docshift.model import TOTAL
 from docshift.plans.figures import customer_aggregates, customer_payment_figures
 
@@ -30,7 +30,8 @@ def _orders_per_customer(order_headers: DataFrame) -> DataFrame:
 
 def customers_without_orders(customers: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Customers that appear in no order, names unchanged."""
-    return (customers.join(order_headers.select("customerNumber"), "customerNumber", "left_anti")
+    ordering = order_headers.select("customerNumber").where(F.col("customerNumber").isNotNull()).distinct()
+    return (customers.join(ordering, "customerNumber", "left_anti")
             .select("customerNumber", "customerName"))
 
 
