@@ -44,7 +44,7 @@ def at_least_one(c: str | Column) -> Column:
 
 def array_size(arr: str | Column) -> Column:
     """Length of a list as bigint; 0 for an empty list and for a missing one."""
-    return F.coalesce(F.size(col_(arr)), F.lit(0)).cast("bigint")
+    return F.when(col_(arr).isNull(), F.lit(0)).otherwise(F.size(col_(arr))).cast("bigint")
 
 
 def array_sum(arr: str | Column, item: Callable[[Column], Column]) -> Column:
@@ -69,6 +69,13 @@ def array_line_value(arr: str | Column = "orderDetails") -> Column:
     return array_sum(arr, lambda x: x["quantityOrdered"] * x["priceEach"])
 
 
+def array_count(arr: str | Column, predicate: Callable[[Column], Column]) -> Column:
+    """Number of items of a list for which ``predicate`` holds; 0 for [] or null. The
+    predicate may read other columns of the same row."""
+    kept = F.filter(col_(arr), predicate)
+    return F.when(kept.isNull(), F.lit(0)).otherwise(F.size(kept)).cast("bigint")
+
+
 def differs(a: str | Column, b: str | Column) -> Column:
     """Two-valued inequality, as a document store evaluates it: null differs from a value
     and equals null."""

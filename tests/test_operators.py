@@ -6,7 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from docshift.functions import array_field_sum, array_size, differs
+from docshift.functions import array_count, array_field_sum, array_size, differs
 from docshift.model import ORDER_DETAILS, ORDER_HEADERS, ORDERS_COLLECTION, PAYMENTS, PRODUCTS
 from docshift.operators import (
     embed_many,
@@ -151,3 +151,10 @@ def test_json_documents_round_trip_and_rejects(spark, tmp_path):
     assert rejected.count() == 0
     _, rejected2 = read_json_documents(spark, str(bad), ORDERS_COLLECTION, f"{path}-bad")
     assert rejected2.count() == 2
+
+
+def test_array_count_reads_parent_fields(spark):
+    df = spark.createDataFrame([("USA", ["USA", "usa", None]), ("Spain", []), ("Spain", None)],
+                               "office string, clients array<string>")
+    got = [r[0] for r in df.select(array_count("clients", lambda c: differs(c, F.col("office")))).collect()]
+    assert got == [2, 0, 0]
