@@ -14,6 +14,7 @@ from docshift.model import ORDERS_COLLECTION, SOURCE_SCHEMAS
 from docshift.plans import approximate as approx
 from docshift.plans import corrected as cor
 from docshift.plans import documents as doc
+from docshift.plans import extras
 from docshift.plans import hierarchy as hier
 from docshift.plans import lookups as lk
 from docshift.plans import quality as qa
@@ -350,3 +351,15 @@ def reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
 def manager_subtree_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     t = read_sales_tables(spark, source_dir)
     return hier.manager_subtree_totals(t.employees, t.customers, t.order_headers, t.order_details)
+
+
+# Further reports -----------------------------------------------------------------------------
+
+def clean_country_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return extras.clean_country_totals(t.customers, t.order_headers, t.order_details, t.payments)
+
+
+def late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return extras.late_shipments(t.customers, t.order_headers)

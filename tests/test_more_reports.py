@@ -5,6 +5,7 @@ import pytest
 from docshift import jobs
 from docshift.plans import corrected as cor
 from docshift.plans import documents as doc
+from docshift.plans import extras
 from docshift.plans import hierarchy as hier
 from docshift.plans import lookups as lk
 from docshift.plans import quality as qa
@@ -34,6 +35,8 @@ CASES = [
     (jobs.employee_office_fields, lk.EMPLOYEE_OFFICE_FIELDS_SQL, False),
     (jobs.validate_sources, qa.SOURCE_VIOLATIONS_SQL, False),
     (jobs.reporting_chain, hier.REPORTING_CHAIN_SQL, False),
+    (jobs.late_shipments, extras.LATE_SHIPMENTS_SQL, True),
+    (jobs.clean_country_totals, extras.CLEAN_COUNTRY_TOTALS_SQL, True),
 ]
 
 
@@ -90,3 +93,12 @@ def test_landing_keeps_every_row(spark, sf001):
 
 def test_order_document_totals_match_sql(spark, sf001):
     assert_matches_sql(jobs.order_document_totals(spark, sf001), sf001, doc.ORDER_DOCUMENT_TOTALS_SQL)
+
+
+def test_country_spellings_fold_together(spark):
+    from docshift.plans.extras import clean_country
+    # Made-up spellings of the same countries.
+    df = spark.createDataFrame([("USA",), ("usa",), (" USA",), ("U.S.A.",), ("United  States",), ("España",),
+                                ("spain ",), ("Deutschland",), (None,)], "c string")
+    assert [r[0] for r in df.select(clean_country("c")).collect()] == [
+        "USA", "USA", "USA", "USA", "USA", "SPAIN", "SPAIN", "GERMANY", None]
