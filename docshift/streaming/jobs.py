@@ -1,13 +1,14 @@
 """Streaming jobs that keep the migration's outputs current as source rows arrive.
 
 Sources are folders that receive Parquet files of the source tables' rows, in any order and
-split in any way; no row is ever dropped for arriving late, because nothing is dropped by a
-watermark: the order collection and the product report are rebuilt from staged rows for the
-keys each micro-batch touched, and the payment totals are a streaming aggregation whose
-per-customer state lives in the query's checkpoint.
-
-Every job takes a checkpoint folder; restarting with the same folder resumes from the saved
-progress, and a batch interrupted part way is replayed without duplicating anything.
+split in any way. No row is dropped for arriving late, because nothing is dropped by a
+watermark: each micro-batch adds its rows to bucketed tables of rows received so far
+(``docshift.streaming.staging``), works out which keys it touched, rebuilds the published rows
+of those keys from the received rows of those keys only, and rewrites only the buckets holding
+them. Every job takes a checkpoint folder; restarting with the same folder resumes from the
+saved progress, and a batch interrupted part way is replayed without duplicating anything.
+
+Published tables are bucketed collections; read them with ``read_buckets``.
 """
 
 from __future__ import annotations
@@ -17,15 +18,24 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from docshift.model import ORDER_DETAILS, ORDER_HEADERS, ORDERS_COLLECTION, PAYMENTS, TOTAL
 from docshift.plans.migration import orders_collection
 from docshift.plans.relational import product_sales
-from docshift.sources.collections import current_version, read_collection, write_collection
-from docshift.streaming.staging import keys_of, read_staged, stage_batch, tagged_stream
+from docshift.sources.buckets import bucket_paths, read_buckets, write_buckets
+from docshift.streaming.staging import (
+    append_batch,
+    keys_of,
+    received,
+    replace_in_buckets,
+    rows_of,
+    tagged_stream,
+)
 
 ORDER_TABLES = {"order_headers": ORDER_HEADERS, "order_details": ORDER_DETAILS, "payments": PAYMENTS}
 PRODUCT_REPORT_TABLES = {"order_headers": ORDER_HEADERS, "order_details": ORDER_DETAILS}
+DEFAULT_BUCKETS = 64
 
 
 def _start(stream: DataFrame, process, checkpoint_dir: str, available_now: bool,
@@ -40,12 +50,9 @@ def _start(stream: DataFrame, process, checkpoint_dir: str, available_now: bool,
     return writer.start()
 
 
-def _current_or(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    return read_collection(spark, path) if current_version(spark, path) else empty
-
-
 def start_orders_collection_stream(spark: SparkSession, input_dirs: Mapping[str, str],
                                    collection_path: str, checkpoint_dir: str,
+                                   buckets: int = DEFAULT_BUCKETS,
                                    max_files_per_trigger: int | None = None,
                                    available_now: bool = True,
                                    processing_time: str | None = None) -> StreamingQuery:
@@ -53,27 +60,34 @@ def start_orders_collection_stream(spark: SparkSession, input_dirs: Mapping[str,
     rows received so far in the ``order_headers``, ``order_details`` and ``payments`` folders.
 
     A micro-batch rebuilds the documents of the orders it touched: orders that arrived, orders
-    that received lines, and every order of a customer that received payments."""
-    staging = f"{checkpoint_dir}/staged"
+    that received lines, and every order of a customer that received payments. Headers are
+    kept twice, bucketed by order and by customer, so both lookups read only their buckets."""
+    state = f"{checkpoint_dir}/received"
+    by_order, by_customer = f"{state}/headers_by_order", f"{state}/headers_by_customer"
+    lines_path, payments_path = f"{state}/lines", f"{state}/payments"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh_rows = stage_batch(batch, staging, ORDER_TABLES, batch_id)
-        headers = read_staged(spark, staging, "order_headers", ORDER_HEADERS)
-        lines = read_staged(spark, staging, "order_details", ORDER_DETAILS)
-        payments = read_staged(spark, staging, "payments", PAYMENTS)
-        paying = keys_of(fresh_rows["payments"], "customerNumber")
-        touched = (keys_of(fresh_rows["order_headers"], "orderNumber")
-                   .unionByName(keys_of(fresh_rows["order_details"], "orderNumber"))
-                   .unionByName(keys_of(headers.join(paying, "customerNumber", "left_semi"), "orderNumber"))
+        headers_new = rows_of(batch, "order_headers", ORDER_HEADERS)
+        lines_new = rows_of(batch, "order_details", ORDER_DETAILS)
+        payments_new = rows_of(batch, "payments", PAYMENTS)
+        append_batch(spark, by_order, headers_new, "orderNumber", buckets, ORDER_HEADERS, batch_id)
+        append_batch(spark, by_customer, headers_new, "customerNumber", buckets, ORDER_HEADERS, batch_id)
+        append_batch(spark, lines_path, lines_new, "orderNumber", buckets, ORDER_DETAILS, batch_id)
+        append_batch(spark, payments_path, payments_new, "customerNumber", buckets, PAYMENTS, batch_id)
+
+        paying = keys_of(payments_new, "customerNumber")
+        orders_of_paying = received(spark, by_customer, ORDER_HEADERS, "customerNumber", buckets, paying)
+        touched = (keys_of(headers_new, "orderNumber")
+                   .unionByName(keys_of(lines_new, "orderNumber"))
+                   .unionByName(keys_of(orders_of_paying, "orderNumber"))
                    .distinct())
-        touched_headers = headers.join(touched, "orderNumber", "left_semi")
-        rebuilt = orders_collection(
-            touched_headers,
-            lines.join(touched, "orderNumber", "left_semi"),
-            payments.join(keys_of(touched_headers, "customerNumber"), "customerNumber", "left_semi"))
-        current = _current_or(spark, collection_path, spark.createDataFrame([], ORDERS_COLLECTION))
-        kept = current.join(touched, "orderNumber", "left_anti")
-        write_collection(kept.unionByName(rebuilt), collection_path)
+        headers = received(spark, by_order, ORDER_HEADERS, "orderNumber", buckets, touched)
+        lines = received(spark, lines_path, ORDER_DETAILS, "orderNumber", buckets, touched)
+        payments = received(spark, payments_path, PAYMENTS, "customerNumber", buckets,
+                            keys_of(headers, "customerNumber"))
+        rebuilt = orders_collection(headers, lines, payments)
+        replace_in_buckets(spark, collection_path, rebuilt, "orderNumber", buckets, ORDERS_COLLECTION,
+                           keep=touched)
 
     stream = tagged_stream(spark, {k: input_dirs[k] for k in ORDER_TABLES}, ORDER_TABLES,
                            max_files_per_trigger)
@@ -82,57 +96,78 @@ def start_orders_collection_stream(spark: SparkSession, input_dirs: Mapping[str,
 
 def start_product_sales_stream(spark: SparkSession, products: DataFrame,
                                input_dirs: Mapping[str, str], report_path: str,
-                               checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                               checkpoint_dir: str, buckets: int = DEFAULT_BUCKETS,
+                               max_files_per_trigger: int | None = None,
                                available_now: bool = True,
                                processing_time: str | None = None) -> StreamingQuery:
     """Keep the per-product orders, quantity and customers report at ``report_path`` equal to
     the report over all order lines and orders received so far; ``products`` is read whole.
 
     A micro-batch recomputes the products it touched: products of lines that arrived and
-    products of earlier lines whose order arrived."""
-    staging = f"{checkpoint_dir}/staged"
+    products of earlier lines whose order arrived. Lines are kept bucketed both by product and
+    by order, so both lookups read only their buckets."""
+    state = f"{checkpoint_dir}/received"
+    headers_path = f"{state}/headers"
+    by_product, by_order = f"{state}/lines_by_product", f"{state}/lines_by_order"
+    empty_lines = spark.createDataFrame([], ORDER_DETAILS)
+    empty_headers = spark.createDataFrame([], ORDER_HEADERS)
+    report_schema = product_sales(products, empty_lines, empty_headers).schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh_rows = stage_batch(batch, staging, PRODUCT_REPORT_TABLES, batch_id)
-        headers = read_staged(spark, staging, "order_headers", ORDER_HEADERS)
-        lines = read_staged(spark, staging, "order_details", ORDER_DETAILS)
-        arrived_orders = keys_of(fresh_rows["order_headers"], "orderNumber")
-        touched = (keys_of(fresh_rows["order_details"], "productCode")
-                   .unionByName(keys_of(lines.join(arrived_orders, "orderNumber", "left_semi"), "productCode"))
-                   .distinct())
-        rebuilt = product_sales(products.join(touched, "productCode", "left_semi"),
-                                lines.join(touched, "productCode", "left_semi"), headers)
-        empty_lines = spark.createDataFrame([], ORDER_DETAILS)
-        current = _current_or(spark, report_path, product_sales(products, empty_lines, headers.limit(0)))
-        kept = current.join(touched, "productCode", "left_anti")
-        write_collection(kept.unionByName(rebuilt), report_path)
+        if not bucket_paths(spark, report_path):
+            write_buckets(product_sales(products, empty_lines, empty_headers), report_path,
+                          "productCode", buckets, full=True)
+        headers_new = rows_of(batch, "order_headers", ORDER_HEADERS)
+        lines_new = rows_of(batch, "order_details", ORDER_DETAILS)
+        append_batch(spark, headers_path, headers_new, "orderNumber", buckets, ORDER_HEADERS, batch_id)
+        append_batch(spark, by_product, lines_new, "productCode", buckets, ORDER_DETAILS, batch_id)
+        append_batch(spark, by_order, lines_new, "orderNumber", buckets, ORDER_DETAILS, batch_id)
+
+        waiting = received(spark, by_order, ORDER_DETAILS, "orderNumber", buckets,
+                           keys_of(headers_new, "orderNumber"))
+        touched = (keys_of(lines_new, "productCode").unionByName(keys_of(waiting, "productCode")).distinct())
+        lines = received(spark, by_product, ORDER_DETAILS, "productCode", buckets, touched)
+        headers = received(spark, headers_path, ORDER_HEADERS, "orderNumber", buckets,
+                           keys_of(lines, "orderNumber"))
+        rebuilt = product_sales(products.join(touched, "productCode", "left_semi"), lines, headers)
+        replace_in_buckets(spark, report_path, rebuilt, "productCode", buckets, report_schema, keep=touched)
 
     stream = tagged_stream(spark, {k: input_dirs[k] for k in PRODUCT_REPORT_TABLES},
                            PRODUCT_REPORT_TABLES, max_files_per_trigger)
     return _start(stream, process, checkpoint_dir, available_now, processing_time)
 
 
+def customer_payment_totals(payments: DataFrame) -> DataFrame:
+    """Per customer with payments: paymentRows, paid and lastPaymentDate. Works on a whole
+    table and on a stream alike."""
+    return (payments.groupBy("customerNumber")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("paymentRows"),
+                 F.sum("amount").cast(TOTAL).alias("paid"),
+                 F.max("paymentDate").alias("lastPaymentDate")))
+
+
 def start_customer_payments_stream(spark: SparkSession, payments_dir: str, totals_path: str,
-                                   checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                                   checkpoint_dir: str, buckets: int = DEFAULT_BUCKETS,
+                                   max_files_per_trigger: int | None = None,
                                    available_now: bool = True,
                                    processing_time: str | None = None) -> StreamingQuery:
     """Maintain per-customer payment rows, total paid and latest payment date from the payments
     arriving in ``payments_dir``; rows older than ones already seen and repeated rows count.
 
-    The aggregation state is kept per customer in the checkpoint; each micro-batch publishes
-    the complete totals table as a new committed version at ``totals_path``."""
+    The aggregation state is kept per customer in the checkpoint; each micro-batch emits the new
+    totals of the customers it updated, which replace those customers' rows in their buckets."""
     reader = spark.readStream.schema(PAYMENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     totals = customer_payment_totals(reader.parquet(payments_dir))
-    return _start(totals, lambda batch, _id: write_collection(batch, totals_path), checkpoint_dir,
-                  available_now, processing_time, output_mode="complete")
+    schema = customer_payment_totals(spark.createDataFrame([], PAYMENTS)).schema
 
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        replace_in_buckets(spark, totals_path, batch, "customerNumber", buckets, schema)
 
-def customer_payment_totals(payments: DataFrame) -> DataFrame:
-    """Per customer with payments: paymentRows, paid and lastPaymentDate. Works on a whole
-    table and on a stream alike."""
-    return (payments.groupBy("customerNumber")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("paymentRows"),
-                 F.sum("amount").cast(TOTAL).alias("paid"),
-                 F.max("paymentDate").alias("lastPaymentDate")))
+    return _start(totals, process, checkpoint_dir, available_now, processing_time, output_mode="update")
+
+
+def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current rows of a table published by one of these jobs."""
+    return read_buckets(spark, path, schema)

@@ -1,11 +1,14 @@
-"""Staging for streaming jobs that keep a table current from several input streams.
+"""State for streaming jobs that keep a table current from several input streams.
 
 The input streams are unioned into one stream of tagged rows, so a single query owns one
-checkpoint and every micro-batch sees the rows of all tables that arrived together. Each
-micro-batch first stages its rows as committed tables named by batch id; a batch replayed after
-a failure writes a newer committed version of the same batch, and readers take only the newest
-version of each batch, so replays never duplicate rows. The published result is then rebuilt
-for the keys the batch touched and written as a new committed version.
+checkpoint and every micro-batch sees the rows of all tables that arrived together.
+
+Rows received so far are kept in bucketed tables (``docshift.sources.buckets``), each row
+tagged with the id of the micro-batch that brought it. Appending a batch rewrites only the
+buckets its rows fall in and first drops rows carrying the same batch id, so a batch replayed
+after a failure replaces its own earlier rows instead of duplicating them. Every
+``compact_every`` updates a table is rewritten whole, which bounds how many versions readers
+must look through.
 """
 
 from __future__ import annotations
@@ -14,12 +17,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from docshift.sources.collections import current_version, write_collection
-from docshift.sources import storage
+from docshift.sources.buckets import incremental_versions, read_buckets, touched_buckets, write_buckets
 
 TAG = "__table"
+BATCH = "__batch"
 
 
 def tagged_stream(spark: SparkSession, input_dirs: Mapping[str, str],
@@ -38,29 +41,55 @@ def tagged_stream(spark: SparkSession, input_dirs: Mapping[str, str],
     return out
 
 
-def stage_batch(batch: DataFrame, staging_dir: str, schemas: Mapping[str, StructType],
-                batch_id: int) -> dict[str, DataFrame]:
-    """Write the rows of one micro-batch per table under ``<staging_dir>/<table>/batch-<id>``
-    and return them read back, per table."""
-    spark = batch.sparkSession
-    staged = {}
-    for name, schema in schemas.items():
-        path = f"{staging_dir}/{name}/batch-{batch_id:012d}"
-        rows = batch.where(F.col(TAG) == name).select(*schema.fieldNames())
-        write_collection(rows, path)
-        staged[name] = spark.read.schema(schema).parquet(current_version(spark, path))
-    return staged
-
-
-def read_staged(spark: SparkSession, staging_dir: str, name: str, schema: StructType) -> DataFrame:
-    """Every staged row of one table so far: the newest committed version of each batch."""
-    root = f"{staging_dir}/{name}"
-    versions = [current_version(spark, f"{root}/{b}") for b in storage.list_names(spark, root)
-                if b.startswith("batch-")]
-    versions = [v for v in versions if v is not None]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*versions)
+def rows_of(batch: DataFrame, name: str, schema: StructType) -> DataFrame:
+    return batch.where(F.col(TAG) == name).select(*schema.fieldNames())
+
+
+def with_batch(schema: StructType) -> StructType:
+    return StructType(schema.fields + [StructField(BATCH, LongType(), False)])
+
+
+def replace_in_buckets(spark: SparkSession, path: str, rows: DataFrame, key: str, buckets: int,
+                       schema: StructType, keep: DataFrame | None = None,
+                       compact_every: int = 32) -> None:
+    """Publish a new version of the bucketed table at ``path`` in which the buckets of
+    ``keep``'s keys (default: ``rows``' keys) hold their current rows minus the rows whose key
+    is in ``keep``, plus ``rows``. Other buckets stay as they are, unless the table is due for
+    compaction, in which case every bucket is rewritten."""
+    keys = (keep if keep is not None else rows).select(key).where(F.col(key).isNotNull()).distinct()
+    full = incremental_versions(spark, path) >= compact_every
+    scope = None if full else touched_buckets(keys, key, buckets)
+    if scope == []:
+        return
+    current = read_buckets(spark, path, schema, scope)
+    merged = current.join(keys, key, "left_anti").unionByName(rows.select(*schema.fieldNames()))
+    write_buckets(merged, path, key, buckets, full=full)
+
+
+def append_batch(spark: SparkSession, path: str, rows: DataFrame, key: str, buckets: int,
+                 schema: StructType, batch_id: int, compact_every: int = 32) -> None:
+    """Add one micro-batch's rows to the bucketed table of rows received so far, replacing any
+    rows an earlier attempt of the same batch left there."""
+    tagged = with_batch(schema)
+    new = rows.select(*schema.fieldNames(), F.lit(batch_id).cast("bigint").alias(BATCH))
+    full = incremental_versions(spark, path) >= compact_every
+    scope = None if full else touched_buckets(new, key, buckets)
+    if scope == []:
+        return
+    current = read_buckets(spark, path, tagged, scope).where(F.col(BATCH) != F.lit(batch_id))
+    write_buckets(current.unionByName(new), path, key, buckets, full=full)
+
+
+def received(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int,
+             keys: DataFrame | None = None, key_column: str | None = None) -> DataFrame:
+    """Rows received so far, or only those whose ``key`` is among ``keys`` (reading only
+    their buckets)."""
+    tagged = with_batch(schema)
+    if keys is None:
+        return read_buckets(spark, path, tagged).select(*schema.fieldNames())
+    wanted = keys.select(F.col(key_column or key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    rows = read_buckets(spark, path, tagged, touched_buckets(wanted, key, buckets))
+    return rows.join(wanted, key, "left_semi").select(*schema.fieldNames())
 
 
 def keys_of(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
