@@ -42,9 +42,19 @@ def at_least_one(c: str | Column) -> Column:
     return F.greatest(F.lit(1).cast("bigint"), col_(c).cast("bigint"))
 
 
-def array_size(arr: str | Column) -> Column:
-    """Length of a list as bigint; 0 for an empty list and for a missing one."""
-    return F.when(col_(arr).isNull(), F.lit(0)).otherwise(F.size(col_(arr))).cast("bigint")
+def array_size(arr: str | Column, field: str | None = None) -> Column:
+    """Length of a list as bigint; 0 for an empty list and for a missing one.
+
+    For a list of records, naming one ``field`` measures the list of that field alone, so the
+    scan reads one nested column instead of every field of the records."""
+    target = F.col(f"{arr}.{field}") if field and isinstance(arr, str) else col_(arr)
+    return F.when(target.isNull(), F.lit(0)).otherwise(F.size(target)).cast("bigint")
+
+
+def _sum_items(values: Column) -> Column:
+    zero = F.lit(0).cast(TOTAL)
+    return F.coalesce(
+        F.aggregate(values, zero, lambda acc, x: (acc + F.coalesce(x, zero)).cast(TOTAL)), zero)
 
 
 def array_sum(arr: str | Column, item: Callable[[Column], Column]) -> Column:
@@ -52,21 +62,25 @@ def array_sum(arr: str | Column, item: Callable[[Column], Column]) -> Column:
 
     The accumulator and every step are pinned to decimal(38,2), because a decimal fold would
     otherwise widen its type at each step and fail analysis."""
-    zero = F.lit(0).cast(TOTAL)
-    return F.coalesce(
-        F.aggregate(col_(arr), zero, lambda acc, x: (acc + F.coalesce(item(x), zero)).cast(TOTAL)),
-        zero,
-    )
+    return _sum_items(F.transform(col_(arr), item))
+
+
+def array_field_sum(arr: str, field: str) -> Column:
+    """Sum of one field over the items of a list of records; only that field is read."""
+    return _sum_items(F.col(f"{arr}.{field}"))
 
 
-def array_field_sum(arr: str | Column, field: str) -> Column:
-    """Sum of one field over the items of a list of records."""
-    return array_sum(arr, lambda x: x[field])
+def array_line_value(arr: str = "orderDetails") -> Column:
+    """Total value (quantity × unit price) of a list of order-line records, reading only those
+    two fields."""
+    values = F.zip_with(F.col(f"{arr}.quantityOrdered"), F.col(f"{arr}.priceEach"), lambda q, p: q * p)
+    return _sum_items(values)
 
 
-def array_line_value(arr: str | Column = "orderDetails") -> Column:
-    """Total value of a list of order-line records."""
-    return array_sum(arr, lambda x: x["quantityOrdered"] * x["priceEach"])
+def array_fields(arr: str, *fields: str) -> Column:
+    """The list of records narrowed to the named fields, for exploding without reading the
+    other fields."""
+    return F.arrays_zip(*[F.col(f"{arr}.{f}") for f in fields])
 
 
 def array_count(arr: str | Column, predicate: Callable[[Column], Column]) -> Column:

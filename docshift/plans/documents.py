@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from docshift.functions import (
     array_field_sum,
+    array_fields,
     array_line_value,
     array_size,
     at_least_one,
@@ -40,9 +41,9 @@ def order_document_figures(orders: DataFrame) -> DataFrame:
     embedded lists alone; 0 for empty lists."""
     return orders.select(
         "orderNumber", "customerNumber",
-        array_size("orderDetails").alias("lineItems"),
+        array_size("orderDetails", "quantityOrdered").alias("lineItems"),
         array_line_value("orderDetails").alias("orderValue"),
-        array_size("payments").alias("paymentItems"),
+        array_size("payments", "amount").alias("paymentItems"),
         array_field_sum("payments", "amount").alias("embeddedPaid"),
     )
 
@@ -77,7 +78,7 @@ def _customer_document_figures(orders: DataFrame) -> DataFrame:
 def _line_items(orders: DataFrame, *fields: str, keep: tuple[str, ...] = ("orderNumber", "customerNumber")) -> DataFrame:
     """One row per embedded line item with the chosen item fields; only those fields of the
     list are read from storage."""
-    item = F.explode(F.col("orderDetails")).alias("item")
+    item = F.explode(array_fields("orderDetails", *fields)).alias("item")
     return orders.select(*keep, item).select(*keep, *[F.col("item")[f].alias(f) for f in fields])
 
 
@@ -268,7 +269,7 @@ def car_line_orders_doc(orders: DataFrame, customers: DataFrame, products: DataF
     plus a 'None' row with count 0 per line present. Product codes are deduplicated inside each
     document before anything is exploded or joined."""
     codes = orders.select("orderNumber", "customerNumber",
-                          F.array_distinct(F.transform("orderDetails", lambda x: x["productCode"])).alias("codes"))
+                          F.array_distinct(F.col("orderDetails.productCode")).alias("codes"))
     with_country = codes.join(customers.select("customerNumber", "country"), "customerNumber", "inner")
     pairs = with_country.select("orderNumber", "country", F.explode("codes").alias("productCode"))
     car_products = (products.where(F.col("productLine").isin(*CAR_LINES))
@@ -302,7 +303,7 @@ def line_country_payments_doc(orders: DataFrame, customers: DataFrame,
     per (product, country) before the product documents are joined."""
     per_order = orders.select("orderNumber", "customerNumber",
                               array_field_sum("payments", "amount").alias("embeddedPaid"),
-                              F.transform("orderDetails", lambda x: x["productCode"]).alias("codes"))
+                              F.col("orderDetails.productCode").alias("codes"))
     with_country = per_order.join(customers.select("customerNumber", "country"), "customerNumber", "inner")
     per_product = (with_country.select("country", "embeddedPaid", F.explode("codes").alias("productCode"))
                    .groupBy("productCode", "country")

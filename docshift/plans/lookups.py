@@ -235,7 +235,7 @@ LEFT JOIN payments p ON p.customerNumber = o.customerNumber
 
 def orders_without_lines(orders: DataFrame) -> DataFrame:
     """Order documents whose embedded line list is empty."""
-    return (orders.where(F.size("orderDetails") == 0)
+    return (orders.where(F.size(F.col("orderDetails.productCode")) == 0)
             .select("orderNumber", "customerNumber", "status"))
 
 

@@ -121,7 +121,7 @@ def collection_checks(tables: SalesTables, collections: dict[str, DataFrame]) ->
         "orderNumber", *[F.col("item")[c].alias(c) for c in tables.order_details.columns if c != "orderNumber"])
     metrics += [
         _metric("lines_bag", "expected", one, kept_lines),
-        _metric("lines_bag", "actual", F.sum(array_size("orderDetails")), orders),
+        _metric("lines_bag", "actual", F.sum(array_size("orderDetails", "productCode")), orders),
         _bag_differences(kept_lines, unnested.select(*kept_lines.columns)).select(
             F.lit("lines_bag").alias("check"), F.lit("differences").alias("kind"), F.col("value").cast("bigint")),
     ]
@@ -130,7 +130,7 @@ def collection_checks(tables: SalesTables, collections: dict[str, DataFrame]) ->
     copies = orders_per_customer.join(payments_per_customer, "customerNumber", "inner")
     metrics += [
         _metric("payment_copies", "expected", F.sum(F.col("o") * F.col("p")), copies),
-        _metric("payment_copies", "actual", F.sum(array_size("payments")), orders),
+        _metric("payment_copies", "actual", F.sum(array_size("payments", "amount")), orders),
         _metric("empty_lists_not_null", "expected", F.lit(0), orders.limit(1)),
         _metric("empty_lists_not_null", "actual",
                 F.count(F.when(F.col("orderDetails").isNull() | F.col("payments").isNull(), F.lit(1))), orders),

@@ -53,3 +53,11 @@ def test_scans_are_pruned(spark, sf001):
 def test_document_reports_read_only_needed_list_fields(spark, sf001):
     text = plan_text(jobs.loss_sales_doc(spark, sf001))
     assert "payments" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_document_folds_read_only_the_fields_they_sum(spark, sf001):
+    text = plan_text(jobs.country_sales_doc(spark, sf001))
+    orders_scan = [line for line in text.splitlines() if "ReadSchema" in line and "orderDetails" in line][0]
+    assert "quantityOrdered" in orders_scan and "priceEach" in orders_scan and "amount" in orders_scan
+    for unused in ("productCode", "orderLineNumber", "checkNumber", "paymentDate"):
+        assert unused not in orders_scan, unused
