@@ -36,18 +36,3 @@ def fingerprint(spark: SparkSession, path: str) -> str:
         status = files.next()
         parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
     return "|".join(sorted(parts))
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _fs(spark, path)
-    stream = fs.create(jpath, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def rename(spark: SparkSession, source: str, target: str) -> bool:
-    fs, jsource = _fs(spark, source)
-    _, jtarget = _fs(spark, target)
-    return bool(fs.rename(jsource, jtarget))

@@ -158,3 +158,12 @@ def test_array_count_reads_parent_fields(spark):
                                "office string, clients array<string>")
     got = [r[0] for r in df.select(array_count("clients", lambda c: differs(c, F.col("office")))).collect()]
     assert got == [2, 0, 0]
+
+
+def test_sql_over_tables_by_name(spark, sf0001):
+    from docshift.plans.relational import CUSTOMERS_WITHOUT_ORDERS_SQL, customers_without_orders
+    from docshift.sources.tables import read_query, read_sales_tables
+    tables = read_sales_tables(spark, sf0001)
+    by_sql = read_query(spark, tables, CUSTOMERS_WITHOUT_ORDERS_SQL)
+    by_frames = customers_without_orders(tables.customers, tables.order_headers)
+    assert by_sql.exceptAll(by_frames).count() == 0 and by_frames.exceptAll(by_sql).count() == 0
