@@ -15,6 +15,7 @@ adaptive execution splits that partition of the orders side across tasks.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,12 +57,16 @@ def write_collections(spark: SparkSession, tables: SalesTables, target_dir: str)
     one row per collection with the number of documents written.
 
     Each collection is a new committed version, so a rerun replaces rather than appends, and a
-    stopped run leaves no partial collection visible to readers."""
-    counts = []
-    for name, df in build_collections(tables).items():
-        write_collection(df, f"{target_dir}/{name}")
-        written = read_collection(spark, f"{target_dir}/{name}")
-        counts.append((name, written.count()))
+    stopped run leaves no partial collection visible to readers. The four writes are
+    independent Spark jobs submitted together, so the small copies run beside the orders job."""
+    collections = build_collections(tables)
+
+    def write(name: str) -> tuple[str, int]:
+        write_collection(collections[name], f"{target_dir}/{name}")
+        return name, read_collection(spark, f"{target_dir}/{name}").count()
+
+    with ThreadPoolExecutor(max_workers=len(collections)) as pool:
+        counts = list(pool.map(write, collections))
     return spark.createDataFrame(counts, "collection string, documents bigint")
 
 
@@ -82,8 +87,5 @@ def ensure_collections(spark: SparkSession, source_dir: str) -> dict[str, DataFr
     same source files, migrating first if any collection is missing."""
     target = collections_dir(spark, source_dir)
     if any(current_version(spark, f"{target}/{name}") is None for name in COLLECTION_NAMES):
-        tables = read_sales_tables(spark, source_dir)
-        for name, df in build_collections(tables).items():
-            if current_version(spark, f"{target}/{name}") is None:
-                write_collection(df, f"{target}/{name}")
+        write_collections(spark, read_sales_tables(spark, source_dir), target)
     return read_collections(spark, target)
