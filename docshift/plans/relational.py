@@ -1,6 +1,6 @@
 """The ten sales reports over the relational tables.
 
-Each report returns exactly what the original SQL formulation returns, including the money
+Each report returns exactly what its defining SQL join query returns, including the money
 totals that its chains of one-to-many joins inflate (payments repeated once per order, lines
 once per payment). Those inflated figures are computed from per-customer counts and sums
 (``docshift.plans.figures``) instead of materialising the joined rows, so every report stays
