@@ -30,13 +30,16 @@ def bucket_of(key: str | Column, buckets: int) -> Column:
 
 
 def write_buckets(df: DataFrame, path: str, key: str, buckets: int, full: bool) -> str:
-    """Write ``df`` as a new committed version partitioned by bucket of ``key``, one file per
-    bucket. With ``full`` the version replaces the whole collection; otherwise it replaces only
-    the buckets its rows fall in, and ``df`` must hold every document of those buckets."""
+    """Write ``df`` as a new committed version partitioned by bucket of ``key``. With ``full``
+    the version replaces the whole collection; otherwise it replaces only the buckets its rows
+    fall in, and ``df`` must hold every document of those buckets.
+
+    Rows are rebalanced by bucket: adaptive execution gives each bucket one task and one file,
+    but splits a bucket that a hot key has made large across several tasks and files."""
     name = new_version_name() + ("-full" if full else "")
     target = f"{path.rstrip('/')}/{name}"
     (df.withColumn(BUCKET, bucket_of(key, buckets))
-     .repartition(BUCKET)
+     .hint("rebalance", BUCKET)
      .write.mode("errorifexists").partitionBy(BUCKET).parquet(target))
     return target
 
