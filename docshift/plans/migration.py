@@ -89,3 +89,36 @@ def ensure_collections(spark: SparkSession, source_dir: str) -> dict[str, DataFr
     if any(current_version(spark, f"{target}/{name}") is None for name in COLLECTION_NAMES):
         write_collections(spark, read_sales_tables(spark, source_dir), target)
     return read_collections(spark, target)
+
+
+# The collections as SQL over the tables, lists in the order ``sort_array`` gives them.
+ORDERS_COLLECTION_SQL = """
+WITH l AS (
+  SELECT orderNumber,
+         list({'productCode': productCode, 'quantityOrdered': quantityOrdered,
+               'priceEach': priceEach, 'orderLineNumber': orderLineNumber}
+              ORDER BY productCode NULLS FIRST, quantityOrdered NULLS FIRST,
+                       priceEach NULLS FIRST, orderLineNumber NULLS FIRST) AS orderDetails
+  FROM order_details WHERE orderNumber IS NOT NULL GROUP BY orderNumber),
+p AS (
+  SELECT customerNumber,
+         list({'checkNumber': checkNumber, 'paymentDate': paymentDate, 'amount': amount}
+              ORDER BY checkNumber NULLS FIRST, paymentDate NULLS FIRST, amount NULLS FIRST) AS payments
+  FROM payments WHERE customerNumber IS NOT NULL GROUP BY customerNumber)
+SELECT o.orderNumber, o.orderDate, o.requiredDate, o.shippedDate, o.status, o.comments,
+       o.customerNumber, coalesce(l.orderDetails, []) AS orderDetails,
+       coalesce(p.payments, []) AS payments
+FROM order_headers o
+LEFT JOIN l ON l.orderNumber = o.orderNumber
+LEFT JOIN p ON p.customerNumber = o.customerNumber
+"""
+
+EMPLOYEES_COLLECTION_SQL = """
+WITH f AS (
+  SELECT officeCode, min({'officeCode': officeCode, 'city': city, 'phone': phone, 'state': state,
+                          'country': country, 'territory': territory}) AS office
+  FROM offices WHERE officeCode IS NOT NULL GROUP BY officeCode)
+SELECT e.employeeNumber, e.lastName, e.firstName, e.extension, e.email, e.officeCode, e.reportsTo,
+       e.jobTitle, f.office
+FROM employees e LEFT JOIN f ON f.officeCode = e.officeCode
+"""

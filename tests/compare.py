@@ -32,6 +32,8 @@ def _norm(v):
         return ("n", float(v))
     if v is None:
         return ("0",)
+    if isinstance(v, dict):
+        return ("l", tuple(_norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     return ("s", str(v))

@@ -8,6 +8,7 @@ from docshift.plans import documents as doc
 from docshift.plans import extras
 from docshift.plans import hierarchy as hier
 from docshift.plans import lookups as lk
+from docshift.plans import migration as mig
 from docshift.plans import quality as qa
 from tests.compare import assert_matches_sql, duckdb_rows
 from tests.conftest import data_dir
@@ -36,6 +37,9 @@ CASES = [
     (jobs.validate_sources, qa.SOURCE_VIOLATIONS_SQL, False),
     (jobs.reporting_chain, hier.REPORTING_CHAIN_SQL, False),
     (jobs.late_shipments, extras.LATE_SHIPMENTS_SQL, True),
+    (jobs.build_orders_collection, mig.ORDERS_COLLECTION_SQL, False),
+    (jobs.build_employees_collection, mig.EMPLOYEES_COLLECTION_SQL, False),
+    (jobs.read_orders_collection_json, mig.ORDERS_COLLECTION_SQL, False),
     (jobs.clean_country_totals, extras.CLEAN_COUNTRY_TOTALS_SQL, True),
 ]
 
