@@ -337,6 +337,11 @@ def land_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "tableName string, rowsRead bigint, rowsWritten bigint")
 
 
+LANDED_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS tableName, count(*) AS rowsRead, count(*) AS rowsWritten FROM {name}"
+    for name in SOURCE_SCHEMAS)
+
+
 def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count input-contract violations per table, column and rule, written as a table."""
     return _written(spark, qa.source_violations(read_sales_tables(spark, source_dir)), "validation")

@@ -122,3 +122,10 @@ SELECT e.employeeNumber, e.lastName, e.firstName, e.extension, e.email, e.office
        e.jobTitle, f.office
 FROM employees e LEFT JOIN f ON f.officeCode = e.officeCode
 """
+
+DOCUMENTS_WRITTEN_SQL = """
+SELECT 'products' AS collection, count(*) AS documents FROM products
+UNION ALL SELECT 'customers', count(*) FROM customers
+UNION ALL SELECT 'orders', count(*) FROM order_headers
+UNION ALL SELECT 'employees', count(*) FROM employees
+"""

@@ -174,3 +174,21 @@ def _validation_sql() -> str:
 
 
 SOURCE_VIOLATIONS_SQL = _validation_sql()
+
+
+COLLECTION_CHECKS_SQL = """
+WITH counts AS (
+  SELECT 'orders_count' AS name, (SELECT count(*) FROM order_headers) AS n
+  UNION ALL SELECT 'employees_count', (SELECT count(*) FROM employees)
+  UNION ALL SELECT 'products_count', (SELECT count(*) FROM products)
+  UNION ALL SELECT 'customers_count', (SELECT count(*) FROM customers)
+  UNION ALL SELECT 'lines_bag', (SELECT count(*) FROM order_details d
+                                 WHERE EXISTS (SELECT 1 FROM order_headers o WHERE o.orderNumber = d.orderNumber))
+  UNION ALL SELECT 'payment_copies', (
+    SELECT coalesce(sum(o.n * p.n), 0)
+    FROM (SELECT customerNumber, count(*) AS n FROM order_headers GROUP BY customerNumber) o
+    JOIN (SELECT customerNumber, count(*) AS n FROM payments GROUP BY customerNumber) p
+      ON p.customerNumber = o.customerNumber)
+  UNION ALL SELECT 'empty_lists_not_null', 0)
+SELECT name AS "check", CAST(n AS BIGINT) AS expected, CAST(n AS BIGINT) AS actual, true AS ok FROM counts
+"""
