@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docshift.model import COLLECTION_NAMES
+from docshift.model import COLLECTION_NAMES, EMPLOYEES_COLLECTION, ORDERS_COLLECTION, SOURCE_SCHEMAS
 from docshift.operators import embed_many, embed_one
 from docshift.session import shared_dir
 from docshift.sources import storage
@@ -52,7 +52,16 @@ def build_collections(tables: SalesTables) -> dict[str, DataFrame]:
     }
 
 
-def write_collections(spark: SparkSession, tables: SalesTables, target_dir: str) -> DataFrame:
+COLLECTION_SCHEMAS = {
+    "products": SOURCE_SCHEMAS["products"],
+    "customers": SOURCE_SCHEMAS["customers"],
+    "orders": ORDERS_COLLECTION,
+    "employees": EMPLOYEES_COLLECTION,
+}
+
+
+def write_collections(spark: SparkSession, tables: SalesTables, target_dir: str,
+                      fmt: str = "parquet") -> DataFrame:
     """Write the four collections under ``target_dir`` (one committed version each) and return
     one row per collection with the number of documents written.
 
@@ -62,17 +71,21 @@ def write_collections(spark: SparkSession, tables: SalesTables, target_dir: str)
     collections = build_collections(tables)
 
     def write(name: str) -> tuple[str, int]:
-        write_collection(collections[name], f"{target_dir}/{name}")
-        return name, read_collection(spark, f"{target_dir}/{name}").count()
+        write_collection(collections[name], f"{target_dir}/{name}", fmt)
+        schema = COLLECTION_SCHEMAS[name] if fmt == "json" else None
+        return name, read_collection(spark, f"{target_dir}/{name}", schema, fmt).count()
 
     with ThreadPoolExecutor(max_workers=len(collections)) as pool:
         counts = list(pool.map(write, collections))
     return spark.createDataFrame(counts, "collection string, documents bigint")
 
 
-def read_collections(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:
-    """Read the newest committed version of each of the four collections."""
-    return {name: read_collection(spark, f"{target_dir}/{name}") for name in COLLECTION_NAMES}
+def read_collections(spark: SparkSession, target_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Read the newest committed version of each of the four collections; JSON Lines are read
+    with the declared schemas, never inferred ones."""
+    schemas = COLLECTION_SCHEMAS if fmt == "json" else {}
+    return {name: read_collection(spark, f"{target_dir}/{name}", schemas.get(name), fmt)
+            for name in COLLECTION_NAMES}
 
 
 def collections_dir(spark: SparkSession, source_dir: str) -> str:

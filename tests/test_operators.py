@@ -167,3 +167,24 @@ def test_sql_over_tables_by_name(spark, sf0001):
     by_sql = read_query(spark, tables, CUSTOMERS_WITHOUT_ORDERS_SQL)
     by_frames = customers_without_orders(tables.customers, tables.order_headers)
     assert by_sql.exceptAll(by_frames).count() == 0 and by_frames.exceptAll(by_sql).count() == 0
+
+
+def test_json_collections_equal_parquet_collections(spark, sf0001):
+    from docshift.plans.migration import read_collections, write_collections
+    from docshift.sources.tables import read_sales_tables
+    tables = read_sales_tables(spark, sf0001)
+    as_parquet, as_json = scratch_path(spark, "mig-parquet"), scratch_path(spark, "mig-json")
+    counts_p = sorted(write_collections(spark, tables, as_parquet).collect())
+    counts_j = sorted(write_collections(spark, tables, as_json, "json").collect())
+    assert counts_p == counts_j
+    p, j = read_collections(spark, as_parquet), read_collections(spark, as_json, "json")
+    for name in p:
+        assert p[name].exceptAll(j[name]).count() == 0 and j[name].exceptAll(p[name]).count() == 0, name
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from docshift.cli import job_names, main
+    assert "migrate_collections" in job_names() and "country_sales" in job_names()
+    out = scratch_path(spark, "cli")
+    version = main(["country_sales", sf0001, out])
+    assert spark.read.parquet(version).count() > 0
