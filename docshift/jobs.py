@@ -368,3 +368,8 @@ def clean_country_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
     t = read_sales_tables(spark, source_dir)
     return extras.late_shipments(t.customers, t.order_headers)
+
+
+def line_country_orders_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return extras.line_country_orders_wide(t.products, t.order_details, t.order_headers, t.customers)

@@ -1,4 +1,5 @@
-"""Further sales reports: late shipments, and country totals over one spelling per country."""
+"""Further sales reports: late shipments, country totals over one spelling per country, and
+the contingency table of orders in wide form."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from docshift.functions import total
 from docshift.model import TOTAL
 from docshift.plans.figures import customer_aggregates
+from docshift.plans.relational import line_country_orders
 
 # Country names that mean the same country as another name once spelling is normalised
 # (upper case, dots removed, runs of spaces collapsed, ends trimmed): the other name first,
@@ -98,3 +100,24 @@ WHERE o.shippedDate IS NOT NULL
 GROUP BY 1, 2
 ORDER BY 1 NULLS FIRST, 2
 """
+
+
+UNKNOWN_COUNTRY = "UNKNOWN"
+
+
+def line_country_orders_wide(products: DataFrame, order_details: DataFrame,
+                             order_headers: DataFrame, customers: DataFrame) -> DataFrame:
+    """The contingency table of distinct orders as a wide table: one row per product line, one
+    column per cleaned customer country ('UNKNOWN' for a missing country), 0 where no order.
+
+    Cells of the long table are added up per cleaned country, which is exact because every
+    order has exactly one customer country. The column list is the set of distinct cleaned
+    countries, which Spark works out with one small aggregation before the pivot."""
+    long = line_country_orders(products, order_details, order_headers, customers)
+    cleaned = long.select("productLine",
+                          F.coalesce(clean_country("country"), F.lit(UNKNOWN_COUNTRY)).alias("country"),
+                          "NbOrders")
+    wide = cleaned.groupBy("productLine").pivot("country").agg(F.sum("NbOrders"))
+    counts = [c for c in wide.columns if c != "productLine"]
+    return wide.select("productLine", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]) \
+        .orderBy("productLine")

@@ -106,3 +106,23 @@ def test_country_spellings_fold_together(spark):
                                 ("spain ",), ("Deutschland",), (None,)], "c string")
     assert [r[0] for r in df.select(clean_country("c")).collect()] == [
         "USA", "USA", "USA", "USA", "USA", "SPAIN", "SPAIN", "GERMANY", None]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_wide_contingency_table_matches_long_form(spark, scale):
+    from docshift.plans.extras import UNKNOWN_COUNTRY, clean_country
+    source = data_dir(scale)
+    long = jobs.line_country_orders(spark, source).select(
+        "productLine", clean_country("country").alias("country"), "NbOrders").collect()
+    expected = {}
+    for r in long:
+        key = (r["productLine"], r["country"] if r["country"] is not None else UNKNOWN_COUNTRY)
+        expected[key] = expected.get(key, 0) + r["NbOrders"]
+    wide = jobs.line_country_orders_wide(spark, source)
+    countries = [c for c in wide.columns if c != "productLine"]
+    assert set(countries) == {k[1] for k in expected}
+    rows = wide.collect()
+    assert [r["productLine"] for r in rows] == sorted({k[0] for k in expected})
+    for r in rows:
+        for c in countries:
+            assert r[c] == expected.get((r["productLine"], c), 0), (r["productLine"], c)
