@@ -26,6 +26,7 @@ from docshift.functions import (
     total,
 )
 from docshift.model import TOTAL
+from docshift.operators.skew import salted_join
 from docshift.plans.relational import mean_margin, price_sums
 
 CAR_LINES = ("Classic Cars", "Vintage Cars")
@@ -360,7 +361,7 @@ def loss_sales_doc(orders: DataFrame, customers: DataFrame, products: DataFrame)
     with its order's customer; items whose product or customer document is missing are
     dropped. The price filter runs before the customer join."""
     items = _line_items(orders, "productCode", "priceEach", keep=("customerNumber",))
-    losses = (items.join(products.select("productCode", "productName", "buyPrice"), "productCode", "inner")
+    losses = (salted_join(items, products.select("productCode", "productName", "buyPrice"), "productCode")
               .where(F.col("priceEach") < F.col("buyPrice")))
     return (losses.join(customers.select("customerNumber", "customerName"), "customerNumber", "inner")
             .select("productCode", "productName", "customerName", "customerNumber",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from docshift.functions import line_value, total
 from docshift.operators import lookup_by_keys, natural_join, unwind, unwind_items
+from docshift.operators.skew import salted_join
 
 
 def _keys(df: DataFrame, key: str) -> DataFrame:
@@ -175,12 +176,13 @@ def enriched_lines(order_details: DataFrame, order_headers: DataFrame, customers
     fields, its value and its unit margin (null without product).
 
     Orders meet their customers first (order-sized join), so the line-sized data is shuffled
-    once by orderNumber and once by productCode, where adaptive execution splits or
-    broadcasts the product side by its measured size."""
+    once by orderNumber and once by productCode, with the lines of hot products spread over
+    salts."""
     orders = (order_headers.select("orderNumber", "orderDate", "status", "customerNumber")
               .join(customers.select("customerNumber", "customerName", "country"), "customerNumber", "left"))
     lines = order_details.join(orders, "orderNumber", "inner")
-    with_products = lines.join(products.select("productCode", "productLine", "buyPrice"), "productCode", "left")
+    with_products = salted_join(lines, products.select("productCode", "productLine", "buyPrice"),
+                                "productCode", "left")
     return with_products.select(
         "orderNumber", "orderLineNumber", "orderDate", "status", "customerNumber", "customerName",
         "country", "productCode", "productLine", "quantityOrdered", "priceEach", "buyPrice",

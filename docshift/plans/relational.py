@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from docshift.functions import at_least_one, total
 from docshift.model import TOTAL
+from docshift.operators.skew import salted_join
 from docshift.plans.figures import customer_aggregates, customer_payment_figures
 
 
@@ -338,9 +339,10 @@ LIMIT 10
 def loss_sales(products: DataFrame, order_details: DataFrame, order_headers: DataFrame,
                customers: DataFrame) -> DataFrame:
     """Every line priced strictly below its product's buy price, repeats kept, with the
-    customer of its order (null when the order or the customer is missing)."""
-    losses = (order_details.select("orderNumber", "productCode", "priceEach")
-              .join(products.select("productCode", "productName", "buyPrice"), "productCode", "inner")
+    customer of its order (null when the order or the customer is missing). Every line must
+    meet its product, so the product join spreads the lines of hot products over salts."""
+    losses = (salted_join(order_details.select("orderNumber", "productCode", "priceEach"),
+                          products.select("productCode", "productName", "buyPrice"), "productCode")
               .where(F.col("priceEach") < F.col("buyPrice")))
     buyers = (order_headers.select("orderNumber", "customerNumber")
               .join(customers.select("customerNumber", "customerName"), "customerNumber", "inner"))

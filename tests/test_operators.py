@@ -188,3 +188,17 @@ def test_command_line_runs_a_job(spark, sf0001):
     out = scratch_path(spark, "cli")
     version = main(["country_sales", sf0001, out])
     assert spark.read.parquet(version).count() > 0
+
+
+def test_salted_join_equals_plain_join(spark):
+    from docshift.operators.skew import hot_keys, salted_join
+    # Made-up lines: key "H" holds most rows, "A" a few, one key is null and "Z" has no match.
+    big = spark.createDataFrame([(i, "H", i % 3) for i in range(300)] + [(1000 + i, "A", 1) for i in range(5)]
+                                + [(2000, None, 0), (2001, "Z", 0), (2002, "H", 0)], "id long, k string, v long")
+    dim = spark.createDataFrame([("H", "hot"), ("A", "ay"), ("Q", "unused")], "k string, name string")
+    assert [(r["k"], r["__hot"]) for r in hot_keys(big, "k", 0.1).collect()] == [("H", 10)]
+    for how in ("inner", "left"):
+        plain = big.join(dim, "k", how)
+        salted = salted_join(big, dim, "k", how, share=0.1)
+        assert salted.columns == plain.columns
+        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
