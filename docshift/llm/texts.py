@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docshift.session import shared_dir
+
 _ALPHANUMERIC = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
@@ -40,6 +42,12 @@ def is_held_out(key: Column, folds: int) -> Column:
     return fold(key, folds) == 0
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared checkpoint folder, so that no later step computes them again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def map_texts(
     docs: DataFrame, label: Callable[[list[bytes]], pd.DataFrame | dict], schema: str, keep: tuple[str, ...] = ("doc_id",)
 ) -> DataFrame:
