@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshift.llm.decontamination import benchmark_matches
+from docshift.llm.extraction import extract_text
+from docshift.llm.language import identify_language, train_language
 from docshift.llm.mixing import draw_mix
+from docshift.llm.modelling import score_texts
+from docshift.llm.neighbours import nearest
+from docshift.llm.quality import score_quality, train_quality
 from docshift.llm.secrets import KINDS, secret_spans
 from docshift.llm.simhash import near_duplicates
 from docshift.llm.texts import is_held_out
@@ -22,6 +27,40 @@ def _digest(parts: Column) -> Column:
     return F.sha2(F.concat_ws(",", parts).cast("binary"), 256)
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is of good quality; one fifth of the documents is held out from learning."""
+    docs = _table(spark, sf_dir, "documents")
+    scores = score_quality(docs, train_quality(docs, _table(spark, sf_dir, "labels")))
+    return scores.select(
+        "doc_id", is_held_out(F.col("doc_id"), 5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_text(_table(spark, sf_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return nearest(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document; one tenth of the documents is held out from learning."""
+    held_out = is_held_out(F.col("doc_id"), 10)
+    found = score_texts(_table(spark, sf_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document; one fifth of the documents is held out from learning."""
+    docs = _table(spark, sf_dir, "documents")
+    found = identify_language(docs, train_language(docs))
+    return found.select("doc_id", is_held_out(F.col("doc_id"), 5).alias("held_out"), "lang_pred", "score")
+
+
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, next to its source's size and target."""
     return draw_mix(_table(spark, sf_dir, "documents")).select(

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from docshift.session import shared_dir
 
+_AT_ONCE = 4_000_000  # bytes of text that a task works on together
+
 _ALPHANUMERIC = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
@@ -60,9 +62,10 @@ def map_texts(
 
     def label_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                found = pd.DataFrame(label(batch["text"].tolist()))
-                yield pd.concat([batch.drop(columns="text").reset_index(drop=True), found], axis=1)
+            bounds = (batch["text"].map(len).cumsum() // _AT_ONCE).to_numpy()
+            for _, part in batch.groupby(bounds):
+                found = pd.DataFrame(label(part["text"].tolist()))
+                yield pd.concat([part.drop(columns="text").reset_index(drop=True), found], axis=1)
 
     return rows.mapInPandas(label_batches, f"{fields}, {schema}")
 
