@@ -97,17 +97,17 @@ class Extractor:
     weights: dict[str, float]
     steps: np.ndarray
 
-    def main_blocks(self, blocks: list[tuple[str, set[str], int]]) -> list[bool]:
+    def main_blocks(self, blocks: list[tuple[str, set[str], int]]) -> list[int]:
         """The most likely labels of a page's blocks (Viterbi)."""
         (aa, ab), (ba, bb) = self.steps.tolist()
         other, main, back = 0.0, 0.0, []
         for i, block in enumerate(blocks):
             gain = sum(self.weights.get(name, 0.0) for name in _features(block))
             if i:
-                back.append((ba + main > aa + other, bb + main > ab + other))
+                back.append((int(ba + main > aa + other), int(bb + main > ab + other)))
                 other, main = max(aa + other, ba + main), max(ab + other, bb + main)
             main += gain
-        labels = [main > other] if blocks else []
+        labels = [int(main > other)] if blocks else []
         for came in reversed(back):
             labels.append(came[labels[-1]])
         return labels[::-1]
@@ -140,6 +140,7 @@ def fit_extractor(pages: Iterable[tuple[str, list[bool]]], epochs: int = 12, rat
                     slopes -= np.exp(ahead[i - 1][:, None] + model.steps + back[i] + [0.0, gains[i]] - total)
                     slopes[labels[i - 1], labels[i]] += 1
             model.steps += speed * slopes / len(rows)
+    model.weights = {name: float(weight) for name, weight in model.weights.items()}
     return model
 
 
