@@ -37,7 +37,7 @@ def valid_parents(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             .select("node", F.col("__p").alias("parent")))
 
 
-def chain_roots(nodes: DataFrame, node: str, parent: str, max_rounds: int = 64) -> DataFrame:
+def chain_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """For every node: ``root``, the node reached by following parent links until one has no
     parent (or names no node), and ``depth``, the number of links followed. Both are null when
     the chain enters a cycle."""
@@ -48,9 +48,7 @@ def chain_roots(nodes: DataFrame, node: str, parent: str, max_rounds: int = 64)
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("dist"),
         F.col("parent").isNull().alias("done")))
     pending = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         ahead = state.select(F.col("node").alias("a_node"), F.col("anc").alias("a_anc"),
                              F.col("dist").alias("a_dist"), F.col("done").alias("a_done"))
         open_ = state.where(~F.col("done"))
@@ -68,8 +66,7 @@ def chain_roots(nodes: DataFrame, node: str, parent: str, max_rounds: int = 64)
         F.when(F.col("done"), F.col("dist")).alias("depth"))
 
 
-def subtree_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[str],
-                   max_rounds: int = 10_000) -> DataFrame:
+def subtree_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[str]) -> DataFrame:
     """For every node, the sum of each measure over its subtree (itself and every node whose
     parent chain reaches it) and ``subtreeNodes``, the subtree's size. Nodes on a cycle get
     null; nodes below or leading into a cycle are counted normally."""
@@ -86,7 +83,7 @@ def subtree_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[
                 F.lit(0).cast("bigint").alias("acc_nodes"), *acc,
                 F.lit(False).alias("done")))
     totals = [(F.col(m) + F.col(f"acc_{m}")).alias(f"total_{m}") for m in measures]
-    for _ in range(max_rounds):
+    while True:
         ready = F.col("pending") == 0
         if state.where(~F.col("done") & ready).limit(1).count() == 0:
             break
