@@ -305,11 +305,12 @@ ORDER BY p.productLine, c.country NULLS FIRST
 
 def mean_margin(per_product: DataFrame, products: DataFrame, name: str) -> DataFrame:
     """Unweighted mean of priceEach − buyPrice from per-product price sums and line counts:
-    (Σ price − n × buyPrice) / n, exact in decimal and rounded once to double."""
+    (Σ price − n × buyPrice) / n, with whole cents divided as doubles: a decimal quotient would keep
+    six places and turn close means into ties."""
     joined = per_product.join(products.select("productCode", "productName", "buyPrice"),
                               "productCode", "inner")
-    margin = ((F.col("priceSum") - F.col("lineCount") * F.col("buyPrice")) / F.col("lineCount"))
-    return joined.select("productCode", "productName", margin.cast("double").alias(name))
+    cents = (100 * (F.col("priceSum") - F.col("lineCount") * F.col("buyPrice"))).cast("double")
+    return joined.select("productCode", "productName", (cents / (100 * F.col("lineCount"))).alias(name))
 
 
 def price_sums(lines: DataFrame) -> DataFrame:
