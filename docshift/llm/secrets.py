@@ -116,7 +116,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", rate: float = 0.001) -
     rows = docs.withColumn("text", masked("text"))
     if "n_chars" not in docs.columns:
         return rows
-    return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return rows.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def _masked(text: str, mask: str, rate: float) -> str:
