@@ -119,7 +119,8 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, base_words: int = 1500,
             for w in _windows(text):
                 seen[model.lengths(w)] += 1
     tail = np.cumsum(seen[:, ::-1], axis=1)[:, ::-1]  # windows of a length that are saved at least so much
-    model.surprise = -np.log((tail + 0.5) / (seen.sum(axis=1, keepdims=True) + 1))
+    usual = (tail.sum(axis=0) + 0.5) / (seen.sum() + 1)  # stands in for lengths with few ordinary windows
+    model.surprise = -np.log((tail + usual) / (seen.sum(axis=1, keepdims=True) + 1))
     model.surprise[:, 0] = 0.0
     check = [i for i in range(len(texts)) if not half[i] or labels[i] == 1]
     features = np.array([model.features(texts[i]) for i in check]).reshape(-1, 4)
