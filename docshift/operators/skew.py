@@ -12,6 +12,7 @@ attempt did). Every other row joins on its plain key with sub-key 0.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +32,19 @@ def hot_keys(big: DataFrame, key: str, share: float) -> DataFrame:
 
 
 def salted_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                share: float = 0.01) -> DataFrame:
+                share: float = 0.01, counted: DataFrame | None = None,
+                spread_by: Sequence[str] | None = None) -> DataFrame:
     """``big.join(dim, key, how)`` for ``how`` in inner or left, with the rows of each hot key
     spread over as many tasks as its size needs. ``dim`` should have at most one row per key;
-    the result has the columns of a plain join on ``key``."""
+    the result has the columns of a plain join on ``key``.
+
+    When ``big`` is itself the result of a join, ``counted`` names a plain table with about the same rows per key, so
+    that finding hot keys does not run the join twice. Rows of a hot key are spread by ``spread_by``, by default by all
+    their columns."""
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big.select(key), key, share))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col(HOT))
+    hot = F.broadcast(hot_keys((big if counted is None else counted).select(key), key, share))
+    spread = F.pmod(F.xxhash64(*(spread_by or big.columns)), F.col(HOT))
     big_salted = (big.join(hot, key, "left")
                   .withColumn(SALT, F.when(F.col(HOT).isNotNull(), spread).otherwise(F.lit(0)).cast("int"))
                   .drop(HOT))

@@ -7,8 +7,7 @@ orders dropped, placeholder rows, sums of nothing being 0).
 
 Per-order figures come straight from each document with list folds (``size``, ``aggregate``),
 so nothing is exploded unless a report groups by a line field, and lists are exploded inside
-the partition that holds the document. Each ``*_SQL`` constant states the same result over the
-relational tables; the tests run it on DuckDB and compare.
+the partition that holds the document.
 """
 
 from __future__ import annotations
@@ -93,15 +92,6 @@ def customers_without_orders_doc(customers: DataFrame, orders: DataFrame) -> Dat
             .orderBy("customerNumber"))
 
 
-CUSTOMERS_WITHOUT_ORDERS_DOC_SQL = """
-SELECT c.customerNumber, min(c.customerName) AS customerName
-FROM customers c
-WHERE NOT EXISTS (SELECT 1 FROM order_headers o WHERE o.customerNumber = c.customerNumber)
-GROUP BY c.customerNumber
-ORDER BY c.customerNumber
-"""
-
-
 # 2 and 3 ------------------------------------------------------------------------------------
 
 def _represented(customers: DataFrame, orders: DataFrame, *extra: str) -> DataFrame:
@@ -127,20 +117,6 @@ def employee_sales_doc(employees: DataFrame, customers: DataFrame, orders: DataF
             .orderBy("employeeNumber"))
 
 
-EMPLOYEE_SALES_DOC_SQL = """
-SELECT e.employeeNumber, e.firstName, e.lastName,
-       count(DISTINCT c.customerNumber) AS numberOfCustomers,
-       count(DISTINCT o.orderNumber) AS numberOfOrders,
-       CAST(coalesce(sum(p.amount), 0) AS DECIMAL(38,2)) AS totalOrderAmount
-FROM employees e
-LEFT JOIN customers c ON e.employeeNumber = c.salesRepEmployeeNumber
-LEFT JOIN order_headers o ON c.customerNumber = o.customerNumber
-LEFT JOIN payments p ON o.customerNumber = p.customerNumber
-GROUP BY e.employeeNumber, e.firstName, e.lastName
-ORDER BY e.employeeNumber
-"""
-
-
 def office_sales_doc(employees: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per embedded office of the employee documents (employees without an office form one
     null group; offices without employees are absent): customers, orders and embedded payment
@@ -174,26 +150,6 @@ def office_sales_doc(employees: DataFrame, customers: DataFrame, orders: DataFra
             .orderBy(F.col("officeCode").asc_nulls_first()))
 
 
-OFFICE_SALES_DOC_SQL = """
-WITH staff AS (
-  SELECT e.employeeNumber, f.officeCode, f.city, f.country AS officeCountry
-  FROM employees e LEFT JOIN offices f ON e.officeCode = f.officeCode)
-SELECT s.officeCode, min(s.city) AS city, min(s.officeCountry) AS officeCountry,
-       count(DISTINCT c.customerNumber) AS numberOfCustomers,
-       count(DISTINCT o.orderNumber) AS numberOfOrders,
-       CAST(coalesce(sum(p.amount), 0) AS DECIMAL(38,2)) AS totalOrderAmount,
-       count(DISTINCT CASE WHEN s.officeCode IS NULL OR c.country IS NULL
-                                OR c.country <> s.officeCountry THEN c.customerNumber END)
-         AS customersFromDifferentCountry
-FROM staff s
-LEFT JOIN customers c ON c.salesRepEmployeeNumber = s.employeeNumber
-LEFT JOIN order_headers o ON o.customerNumber = c.customerNumber
-LEFT JOIN payments p ON p.customerNumber = o.customerNumber
-GROUP BY s.officeCode
-ORDER BY s.officeCode NULLS FIRST
-"""
-
-
 # 4 ------------------------------------------------------------------------------------------
 
 def product_sales_doc(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -213,19 +169,6 @@ def product_sales_doc(orders: DataFrame, products: DataFrame) -> DataFrame:
             .orderBy("productCode"))
 
 
-PRODUCT_SALES_DOC_SQL = """
-SELECT p.productCode, p.productName,
-       count(DISTINCT o.orderNumber) AS numberOfOrders,
-       CAST(sum(d.quantityOrdered) AS BIGINT) AS totalQuantityOrdered,
-       count(DISTINCT o.customerNumber) AS numberOfDistinctCustomers
-FROM order_details d
-JOIN order_headers o ON d.orderNumber = o.orderNumber
-JOIN products p ON p.productCode = d.productCode
-GROUP BY p.productCode, p.productName
-ORDER BY p.productCode
-"""
-
-
 # 5 ------------------------------------------------------------------------------------------
 
 def country_sales_doc(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -242,20 +185,6 @@ def country_sales_doc(customers: DataFrame, orders: DataFrame) -> DataFrame:
             .orderBy(F.col("country").asc_nulls_first()))
 
 
-COUNTRY_SALES_DOC_SQL = """
-SELECT c.country,
-       count(DISTINCT o.orderNumber) AS numberOfOrders,
-       CAST(coalesce(sum(od.quantityOrdered * od.priceEach), 0) AS DECIMAL(38,2)) AS totalOrderAmount,
-       CAST(coalesce(sum(p.amount), 0) AS DECIMAL(38,2)) AS totalPaidAmount
-FROM customers c
-LEFT JOIN order_headers o ON c.customerNumber = o.customerNumber
-LEFT JOIN order_details od ON o.orderNumber = od.orderNumber
-LEFT JOIN payments p ON o.customerNumber = p.customerNumber
-GROUP BY c.country
-ORDER BY c.country NULLS FIRST
-"""
-
-
 # 6 and 7 ------------------------------------------------------------------------------------
 
 def _with_placeholders(cells: DataFrame, value: str, zero: Column) -> DataFrame:
@@ -281,22 +210,6 @@ def car_line_orders_doc(orders: DataFrame, customers: DataFrame, products: DataF
     return _with_placeholders(cells, "numberOfOrders", F.lit(0).cast("bigint"))
 
 
-CAR_LINE_ORDERS_DOC_SQL = """
-WITH cells AS (
-  SELECT p.productLine, c.country, count(DISTINCT o.orderNumber) AS numberOfOrders
-  FROM order_details od
-  JOIN order_headers o ON od.orderNumber = o.orderNumber
-  JOIN customers c ON c.customerNumber = o.customerNumber
-  JOIN products p ON p.productCode = od.productCode
-  WHERE p.productLine IN ('Classic Cars', 'Vintage Cars')
-  GROUP BY p.productLine, c.country)
-SELECT productLine, country, numberOfOrders FROM cells
-UNION ALL
-SELECT DISTINCT productLine, 'None' AS country, CAST(0 AS BIGINT) AS numberOfOrders FROM cells
-ORDER BY productLine, country NULLS FIRST
-"""
-
-
 def line_country_payments_doc(orders: DataFrame, customers: DataFrame,
                               products: DataFrame) -> DataFrame:
     """Per (product line, customer country): for every embedded line item, the payment total
@@ -315,24 +228,6 @@ def line_country_payments_doc(orders: DataFrame, customers: DataFrame,
     return _with_placeholders(cells, "totalPaidAmount", _zero_money())
 
 
-LINE_COUNTRY_PAYMENTS_DOC_SQL = """
-WITH pay AS (SELECT customerNumber, sum(amount) AS paid FROM payments GROUP BY customerNumber),
-cells AS (
-  SELECT p.productLine, c.country,
-         CAST(coalesce(sum(coalesce(pay.paid, 0)), 0) AS DECIMAL(38,2)) AS totalPaidAmount
-  FROM order_details od
-  JOIN order_headers o ON od.orderNumber = o.orderNumber
-  JOIN customers c ON c.customerNumber = o.customerNumber
-  JOIN products p ON p.productCode = od.productCode
-  LEFT JOIN pay ON pay.customerNumber = o.customerNumber
-  GROUP BY p.productLine, c.country)
-SELECT productLine, country, totalPaidAmount FROM cells
-UNION ALL
-SELECT DISTINCT productLine, 'None' AS country, CAST(0 AS DECIMAL(38,2)) AS totalPaidAmount FROM cells
-ORDER BY productLine, country NULLS FIRST
-"""
-
-
 # 8 ------------------------------------------------------------------------------------------
 
 def top_margin_products_doc(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -343,17 +238,6 @@ def top_margin_products_doc(orders: DataFrame, products: DataFrame, k: int = 10)
     return margins.orderBy(F.col("averageMargin").desc(), F.col("productCode").asc()).limit(k)
 
 
-TOP_MARGIN_PRODUCTS_DOC_SQL = """
-SELECT p.productCode, p.productName, CAST(avg(od.priceEach - p.buyPrice) AS DOUBLE) AS averageMargin
-FROM order_details od
-JOIN order_headers o ON od.orderNumber = o.orderNumber
-JOIN products p ON p.productCode = od.productCode
-GROUP BY p.productCode, p.productName
-ORDER BY averageMargin DESC, p.productCode
-LIMIT 10
-"""
-
-
 # 9 ------------------------------------------------------------------------------------------
 
 def loss_sales_doc(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -368,16 +252,6 @@ def loss_sales_doc(orders: DataFrame, customers: DataFrame, products: DataFrame)
                     "priceEach", "buyPrice"))
 
 
-LOSS_SALES_DOC_SQL = """
-SELECT od.productCode, p.productName, c.customerName, c.customerNumber, od.priceEach, p.buyPrice
-FROM order_details od
-JOIN order_headers o ON od.orderNumber = o.orderNumber
-JOIN products p ON p.productCode = od.productCode
-JOIN customers c ON c.customerNumber = o.customerNumber
-WHERE od.priceEach < p.buyPrice
-"""
-
-
 # 10 -----------------------------------------------------------------------------------------
 
 def unwound_overpayers_doc(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -391,17 +265,3 @@ def unwound_overpayers_doc(customers: DataFrame, orders: DataFrame) -> DataFrame
                           F.coalesce("unwoundValue", _zero_money()).alias("totalPurchased"))
             .where(F.col("totalPaid") > F.col("totalPurchased"))
             .orderBy("customerNumber"))
-
-
-UNWOUND_OVERPAYERS_DOC_SQL = """
-SELECT c.customerNumber, c.customerName,
-       CAST(coalesce(sum(p.amount), 0) AS DECIMAL(38,2)) AS totalPaid,
-       CAST(coalesce(sum(od.quantityOrdered * od.priceEach), 0) AS DECIMAL(38,2)) AS totalPurchased
-FROM customers c
-LEFT JOIN order_headers o ON c.customerNumber = o.customerNumber
-LEFT JOIN order_details od ON o.orderNumber = od.orderNumber
-LEFT JOIN payments p ON o.customerNumber = p.customerNumber
-GROUP BY c.customerNumber, c.customerName
-HAVING coalesce(sum(p.amount), 0) > coalesce(sum(od.quantityOrdered * od.priceEach), 0)
-ORDER BY c.customerNumber
-"""

@@ -8,8 +8,9 @@ Plan at scale: lines are grouped by orderNumber once (one shuffle of order_detai
 to the headers; the result is then shuffled by customerNumber once and joined to the payments
 already grouped per customer. Payments go last because every order of a customer receives a
 copy of that customer's list, so the widest rows are produced by the final join and written
-straight out without another shuffle. A very active customer makes one skewed join key;
-adaptive execution splits that partition of the orders side across tasks.
+straight out without another shuffle. A very active customer would put all its documents into one
+task, and adaptive execution does not split a join with a grouped side; so customers with over a
+thousandth of all orders have theirs spread over several tasks, each with its own copy of the payments.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docshift.model import COLLECTION_NAMES, EMPLOYEES_COLLECTION, ORDERS_COLLECTION, SOURCE_SCHEMAS
-from docshift.operators import embed_many, embed_one
+from docshift.operators import collect_items, embed_many, embed_one
+from docshift.operators.skew import salted_join
 from docshift.session import shared_dir
 from docshift.sources import storage
 from docshift.sources.collections import current_version, read_collection, write_collection
@@ -34,7 +37,11 @@ def orders_collection(order_headers: DataFrame, order_details: DataFrame,
     removed). Both lists are ``[]`` when empty. Lines of missing orders and payments of
     customers without orders appear nowhere."""
     with_lines = embed_many(order_headers, order_details, "orderNumber", "orderDetails")
-    return embed_many(with_lines, payments, "customerNumber", "payments")
+    lists = collect_items(payments, "customerNumber", "payments")
+    documents = salted_join(with_lines, lists, "customerNumber", "left", share=0.001,
+                            counted=order_headers, spread_by=["orderNumber"])
+    none = F.array().cast(lists.schema["payments"].dataType)
+    return documents.select(*with_lines.columns, F.coalesce("payments", none).alias("payments"))
 
 
 def employees_collection(employees: DataFrame, offices: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ Each report returns exactly what its defining SQL join query returns, including
 totals that its chains of one-to-many joins inflate (payments repeated once per order, lines
 once per payment). Those inflated figures are computed from per-customer counts and sums
 (``docshift.plans.figures``) instead of materialising the joined rows, so every report stays
-linear in its input. Each ``*_SQL`` constant states the same report as the literal join query;
-the tests run it on DuckDB and compare.
+linear in its input.
 
 Skew: aggregations use partial (map-side) aggregation, so a hot customer or product collapses
 before the shuffle. Lines are only ever joined to products after they have been reduced per
@@ -36,13 +35,6 @@ def customers_without_orders(customers: DataFrame, order_headers: DataFrame) ->
             .select("customerNumber", "customerName"))
 
 
-CUSTOMERS_WITHOUT_ORDERS_SQL = """
-SELECT c.customerNumber, c.customerName
-FROM customers c LEFT JOIN order_headers o ON c.customerNumber = o.customerNumber
-WHERE o.orderNumber IS NULL
-"""
-
-
 # 2 ------------------------------------------------------------------------------------------
 
 def customer_order_payments(customers: DataFrame, order_headers: DataFrame,
@@ -82,19 +74,6 @@ def employee_sales(employees: DataFrame, customers: DataFrame, order_headers: Da
                          F.col("TtAmount").cast(TOTAL).alias("TtAmount"))
 
 
-EMPLOYEE_SALES_SQL = """
-SELECT e.employeeNumber, e.firstName, e.lastName,
-       count(DISTINCT c.customerNumber) AS NbCustomers,
-       count(DISTINCT o.orderNumber) AS NbOrders,
-       CAST(sum(p.amount) AS DECIMAL(38,2)) AS TtAmount
-FROM employees e
-LEFT JOIN customers c ON e.employeeNumber = c.salesRepEmployeeNumber
-LEFT JOIN order_headers o ON c.customerNumber = o.customerNumber
-LEFT JOIN payments p ON o.customerNumber = p.customerNumber
-GROUP BY e.employeeNumber, e.firstName, e.lastName
-"""
-
-
 # 3 ------------------------------------------------------------------------------------------
 
 def office_sales(offices: DataFrame, employees: DataFrame, customers: DataFrame,
@@ -123,22 +102,6 @@ def office_sales(offices: DataFrame, employees: DataFrame, customers: DataFrame,
                     .alias("customersFromDifferentCountry")))
 
 
-OFFICE_SALES_SQL = """
-SELECT f.officeCode, f.city, f.country,
-       count(DISTINCT c.customerNumber) AS NbCustomers,
-       count(DISTINCT o.orderNumber) AS NbOrder,
-       CAST(sum(p.amount) AS DECIMAL(38,2)) AS TtAmount,
-       count(DISTINCT CASE WHEN f.country <> c.country THEN c.customerNumber END)
-         AS customersFromDifferentCountry
-FROM offices f
-LEFT JOIN employees e ON f.officeCode = e.officeCode
-LEFT JOIN customers c ON c.salesRepEmployeeNumber = e.employeeNumber
-LEFT JOIN order_headers o ON o.customerNumber = c.customerNumber
-LEFT JOIN payments p ON o.customerNumber = p.customerNumber
-GROUP BY f.officeCode, f.city, f.country
-"""
-
-
 # 4 ------------------------------------------------------------------------------------------
 
 def lines_with_orders(order_details: DataFrame, order_headers: DataFrame,
@@ -177,18 +140,6 @@ def product_sales(products: DataFrame, order_details: DataFrame,
                     .alias("NbDistinctCustomers")))
 
 
-PRODUCT_SALES_SQL = """
-SELECT pr.productCode, pr.productName,
-       count(DISTINCT o.orderNumber) AS NbOrder,
-       CAST(sum(od.quantityOrdered) AS BIGINT) AS TtQuantity,
-       count(DISTINCT o.customerNumber) AS NbDistinctCustomers
-FROM products pr
-LEFT JOIN order_details od ON pr.productCode = od.productCode
-LEFT JOIN order_headers o ON od.orderNumber = o.orderNumber
-GROUP BY pr.productCode, pr.productName
-"""
-
-
 # 5 ------------------------------------------------------------------------------------------
 
 def country_sales(customers: DataFrame, order_headers: DataFrame, order_details: DataFrame,
@@ -206,20 +157,6 @@ def country_sales(customers: DataFrame, order_headers: DataFrame, order_details:
             .orderBy(F.col("country").asc_nulls_first()))
 
 
-COUNTRY_SALES_SQL = """
-SELECT c.country,
-       count(DISTINCT o.orderNumber) AS NbOrders,
-       CAST(coalesce(sum(od.quantityOrdered * od.priceEach), 0) AS DECIMAL(38,2)) AS TotalOrderAmount,
-       CAST(coalesce(sum(p.amount), 0) AS DECIMAL(38,2)) AS TotalPaidAmount
-FROM customers c
-LEFT JOIN order_headers o ON c.customerNumber = o.customerNumber
-LEFT JOIN order_details od ON o.orderNumber = od.orderNumber
-LEFT JOIN payments p ON c.customerNumber = p.customerNumber
-GROUP BY c.country
-ORDER BY c.country NULLS FIRST
-"""
-
-
 # 6 and 7 ------------------------------------------------------------------------------------
 
 def _order_countries(order_headers: DataFrame, customers: DataFrame,
@@ -255,17 +192,6 @@ def line_country_orders(products: DataFrame, order_details: DataFrame,
             .orderBy("productLine", F.col("country").asc_nulls_first()))
 
 
-LINE_COUNTRY_ORDERS_SQL = """
-SELECT p.productLine, c.country, count(DISTINCT o.orderNumber) AS NbOrders
-FROM products p
-LEFT JOIN order_details od ON p.productCode = od.productCode
-LEFT JOIN order_headers o ON od.orderNumber = o.orderNumber
-LEFT JOIN customers c ON o.customerNumber = c.customerNumber
-GROUP BY p.productLine, c.country
-ORDER BY p.productLine, c.country NULLS FIRST
-"""
-
-
 def line_country_payments(products: DataFrame, order_details: DataFrame,
                           order_headers: DataFrame, customers: DataFrame,
                           payments: DataFrame) -> DataFrame:
@@ -289,18 +215,6 @@ def line_country_payments(products: DataFrame, order_details: DataFrame,
             .orderBy("productLine", F.col("country").asc_nulls_first()))
 
 
-LINE_COUNTRY_PAYMENTS_SQL = """
-SELECT p.productLine, c.country, CAST(coalesce(sum(pay.amount), 0) AS DECIMAL(38,2)) AS TotalAmount
-FROM products p
-LEFT JOIN order_details od ON p.productCode = od.productCode
-LEFT JOIN order_headers o ON od.orderNumber = o.orderNumber
-LEFT JOIN customers c ON o.customerNumber = c.customerNumber
-LEFT JOIN payments pay ON c.customerNumber = pay.customerNumber
-GROUP BY p.productLine, c.country
-ORDER BY p.productLine, c.country NULLS FIRST
-"""
-
-
 # 8 ------------------------------------------------------------------------------------------
 
 def mean_margin(per_product: DataFrame, products: DataFrame, name: str) -> DataFrame:
@@ -326,15 +240,6 @@ def top_margin_products(products: DataFrame, order_details: DataFrame, k: int =
     return margins.orderBy(F.col("marge_moy").desc(), F.col("productCode").asc()).limit(k)
 
 
-TOP_MARGIN_PRODUCTS_SQL = """
-SELECT p.productCode, p.productName, CAST(avg(od.priceEach - p.buyPrice) AS DOUBLE) AS marge_moy
-FROM products p JOIN order_details od ON p.productCode = od.productCode
-GROUP BY p.productCode, p.productName
-ORDER BY marge_moy DESC, p.productCode
-LIMIT 10
-"""
-
-
 # 9 ------------------------------------------------------------------------------------------
 
 def loss_sales(products: DataFrame, order_details: DataFrame, order_headers: DataFrame,
@@ -352,16 +257,6 @@ def loss_sales(products: DataFrame, order_details: DataFrame, order_headers: Dat
                     "priceEach", "buyPrice"))
 
 
-LOSS_SALES_SQL = """
-SELECT p.productCode, p.productName, c.customerName, c.customerNumber, od.priceEach, p.buyPrice
-FROM products p
-LEFT JOIN order_details od ON p.productCode = od.productCode
-LEFT JOIN order_headers o ON od.orderNumber = o.orderNumber
-LEFT JOIN customers c ON c.customerNumber = o.customerNumber
-WHERE p.buyPrice > od.priceEach
-"""
-
-
 # 10 -----------------------------------------------------------------------------------------
 
 def fanout_overpayers(customers: DataFrame, payments: DataFrame, order_headers: DataFrame,
@@ -377,17 +272,3 @@ def fanout_overpayers(customers: DataFrame, payments: DataFrame, order_headers:
                     bought.alias("mt_tot_achats"))
             .where(F.col("mt_tot_paye") > F.col("mt_tot_achats"))
             .orderBy("customerNumber"))
-
-
-FANOUT_OVERPAYERS_SQL = """
-SELECT c.customerNumber, c.customerName,
-       CAST(sum(p.amount) AS DECIMAL(38,2)) AS mt_tot_paye,
-       CAST(sum(od.priceEach * od.quantityOrdered) AS DECIMAL(38,2)) AS mt_tot_achats
-FROM customers c
-JOIN payments p ON c.customerNumber = p.customerNumber
-JOIN order_headers o ON c.customerNumber = o.customerNumber
-JOIN order_details od ON o.orderNumber = od.orderNumber
-GROUP BY c.customerNumber, c.customerName
-HAVING sum(p.amount) > sum(od.priceEach * od.quantityOrdered)
-ORDER BY c.customerNumber
-"""

@@ -36,8 +36,8 @@ def write_buckets(df: DataFrame, path: str, key: str, buckets: int, full: bool)
 
     Rows are rebalanced by bucket: adaptive execution gives each bucket one task and one file,
     but splits a bucket that a hot key has made large across several tasks and files."""
-    name = new_version_name() + ("-full" if full else "")
-    target = f"{path.rstrip('/')}/{name}"
+    path = path.rstrip("/")
+    target = f"{path}/{new_version_name(df.sparkSession, path)}" + ("-full" if full else "")
     (df.withColumn(BUCKET, bucket_of(key, buckets))
      .hint("rebalance", BUCKET)
      .write.mode("errorifexists").partitionBy(BUCKET).parquet(target))

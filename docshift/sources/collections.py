@@ -1,7 +1,7 @@
 """Document collections on shared storage.
 
 A collection is a folder of committed versions. Each write goes to a new version folder,
-``v-<millis>-<id>``; Spark's output committer writes ``_SUCCESS`` into it only after every task
+``v-<number>-<id>``, numbered one above the last, whatever the clocks of its writers say; Spark's output committer writes ``_SUCCESS`` into it only after every task
 has committed. Readers take the newest version that has ``_SUCCESS``, so a writer stopped part way
 leaves nothing a reader can see, a rerun replaces the collection instead of appending to it, and
 readers never observe a half-written version. Older versions are left in place for the owner of
@@ -10,7 +10,6 @@ the folder to expire.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,10 @@ from docshift.sources import storage
 SUCCESS = "_SUCCESS"
 
 
-def new_version_name() -> str:
-    return f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+def new_version_name(spark: SparkSession, path: str) -> str:
+    """A name that sorts after those of all versions under ``path``, finished or not."""
+    last = max((int(n.split("-")[1]) for n in storage.list_names(spark, path) if n.startswith("v-")), default=0)
+    return f"v-{last + 1:013d}-{uuid.uuid4().hex[:12]}"
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
@@ -41,7 +42,8 @@ def write_collection(df: DataFrame, path: str, fmt: str = "parquet",
                      options: dict[str, str] | None = None) -> str:
     """Write ``df`` as a new committed version of the collection at ``path``; returns the
     version folder."""
-    target = f"{path.rstrip('/')}/{new_version_name()}"
+    path = path.rstrip("/")
+    target = f"{path}/{new_version_name(df.sparkSession, path)}"
     writer = df.write.mode("errorifexists").format(fmt)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)

@@ -54,11 +54,11 @@ def replace_in_buckets(spark: SparkSession, path: str, rows: DataFrame, key: str
                        compact_every: int = 32) -> None:
     """Publish a new version of the bucketed table at ``path`` in which the buckets of
     ``keep``'s keys (default: ``rows``' keys) hold their current rows minus the rows whose key
-    is in ``keep``, plus ``rows``. Other buckets stay as they are, unless the table is due for
+    is in ``keep``, plus ``rows``. Rows with a null key are added and replace nothing. Other buckets stay as they are, unless the table is due for
     compaction, in which case every bucket is rewritten."""
     keys = (keep if keep is not None else rows).select(key).where(F.col(key).isNotNull()).distinct()
     full = incremental_versions(spark, path) >= compact_every
-    scope = None if full else touched_buckets(keys, key, buckets)
+    scope = None if full else touched_buckets(keys.unionAll(rows.select(key)), key, buckets)
     if scope == []:
         return
     current = read_buckets(spark, path, schema, scope)

@@ -42,7 +42,7 @@ def _norm(v):
 def _close(a, b) -> bool:
     if a[0] == "n" and b[0] == "n":
         x, y = a[1], b[1]
-        return x == y or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+        return x == y or math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12)
     return a == b
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docshift.session import scratch_path
 from docshift.sources.buckets import bucket_paths, read_buckets, write_buckets
+from docshift.sources.collections import read_collection, write_collection
 from docshift.streaming.staging import append_batch, received, replace_in_buckets
 
 SCHEMA = "k long, v string"
@@ -54,3 +55,20 @@ def test_replayed_batch_replaces_its_rows(spark):
     only = received(spark, path, schema, "k", 4, spark.createDataFrame([(1,)], "k long"))
     assert _rows(only) == [(1, "p"), (1, "p")]
     assert _rows(received(spark, path, schema, "k", 4).where(F.col("k") == 9)) == []
+
+
+def test_rows_with_a_null_key_leave_their_bucket_whole(spark):
+    path = scratch_path(spark, "bucket-test")
+    base = spark.createDataFrame([(i, "a") for i in range(40)], SCHEMA)
+    write_buckets(base, path, "k", 8, full=True)
+    replace_in_buckets(spark, path, spark.createDataFrame([(3, "b"), (None, "n")], SCHEMA), "k", 8, base.schema)
+    rows = read_buckets(spark, path, base.schema).collect()
+    assert len(rows) == 41 and (None, "n") in rows
+
+
+def test_later_versions_win_whatever_the_clock(spark, monkeypatch):
+    path = scratch_path(spark, "collection-test")
+    write_collection(spark.range(1), path)
+    monkeypatch.setattr("time.time", lambda: 0.0)
+    write_collection(spark.range(2), path)
+    assert read_collection(spark, path).count() == 2

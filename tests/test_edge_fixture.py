@@ -6,11 +6,12 @@ product and a sale at exactly the buy price. Expected rows were derived by hand.
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from docshift.model import SOURCE_SCHEMAS
 from docshift.plans import documents as doc
 from docshift.plans import relational as rel
-from docshift.plans.migration import build_collections
+from docshift.plans.migration import build_collections, orders_collection
 from docshift.sources.tables import SalesTables
 from tests.compare import assert_same_rows
 
@@ -131,3 +132,30 @@ def test_forms_agree_where_they_must(fixture):
     sql, docs = _sql_reports(fixture[0]), _doc_reports(fixture[1])
     for q in ("q01", "q08", "q09"):
         assert sorted(sql[q].collect()) == sorted(r for r in docs[q].collect())
+
+
+def test_close_margins_keep_their_order(spark):
+    """One cent over 301 lines is less than one cent over 300, though both are 0.000033."""
+    products = _table(spark, "products", ["productCode", "productName", "buyPrice"], [("A", "a", D("1")), ("B", "b", D("1"))])
+    lines = [(code, D("1.01") if i == 0 else D("1")) for code, n in (("A", 301), ("B", 300)) for i in range(n)]
+    found = rel.top_margin_products(products, _table(spark, "order_details", ["productCode", "priceEach"], lines)).collect()
+    assert [r["productCode"] for r in found] == ["B", "A"]
+    assert [r["marge_moy"] for r in found] == [pytest.approx(0.01 / 300, rel=1e-12), pytest.approx(0.01 / 301, rel=1e-12)]
+
+
+def test_orders_of_a_dominant_customer_are_spread_over_tasks(spark):
+    headers = _table(spark, "order_headers", ["orderNumber", "customerNumber"], [(i, 1 if i % 3 else i) for i in range(900)] + [(900, N)])
+    lines = _table(spark, "order_details", ["orderNumber", "productCode"], [(i, "P") for i in range(0, 900, 2)])
+    payments = _table(spark, "payments", ["customerNumber", "amount"], [(1, D("5")), (1, D("6")), (3, D("7"))])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = orders_collection(headers, lines, payments).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(rows) == 901 and all(len(r["orderDetails"]) == (r["orderNumber"] % 2 == 0 and r["orderNumber"] < 900) for r in rows)
+    assert all(len(r["payments"]) == {1: 2, 3: 1}.get(r["customerNumber"], 0) for r in rows)
+    assert len({r["task"] for r in rows if r["customerNumber"] == 1}) >= 6

@@ -12,6 +12,7 @@ from docshift.plans import migration as mig
 from docshift.plans import quality as qa
 from tests.compare import assert_matches_sql, duckdb_rows
 from tests.conftest import data_dir
+from tests.sales_model import SalesModel
 
 CASES = [
     (jobs.employee_order_value, cor.EMPLOYEE_ORDER_VALUE_SQL, False),
@@ -53,13 +54,12 @@ def test_job_matches_sql(spark, scale, job, sql, ordered):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approximate_counts_within_five_percent(spark, scale):
-    from docshift.plans import relational as rel
     source = data_dir(scale)
-    for job, sql, key, counts in [
-        (jobs.product_sales_approx, rel.PRODUCT_SALES_SQL, ("productCode",), ("NbOrder", "NbDistinctCustomers")),
-        (jobs.line_country_orders_approx, rel.LINE_COUNTRY_ORDERS_SQL, ("productLine", "country"), ("NbOrders",)),
+    model = SalesModel.read(source)
+    for job, (cols, rows), key, counts in [
+        (jobs.product_sales_approx, model.product_sales(), ("productCode",), ("NbOrder", "NbDistinctCustomers")),
+        (jobs.line_country_orders_approx, model.line_country_orders(), ("productLine", "country"), ("NbOrders",)),
     ]:
-        cols, rows = duckdb_rows(source, sql)
         exact = {tuple(r[cols.index(k)] for k in key): r for r in rows}
         got = job(spark, source).collect()
         assert len(got) == len(exact)

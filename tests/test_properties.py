@@ -1,6 +1,6 @@
 """Property tests: on random small tables (made up, with repeats, orphans and nulls where the
 input contract allows them) and random input partitioning, the reports computed from
-per-customer figures equal the literal join queries run by DuckDB."""
+per-customer figures equal loops over every combination of rows, or SQL run by DuckDB."""
 
 from decimal import Decimal
 
@@ -16,6 +16,7 @@ from docshift.plans import relational as rel
 from docshift.plans.migration import build_collections
 from docshift.sources.tables import SalesTables
 from tests.compare import assert_same_rows
+from tests.sales_model import SalesModel
 
 money = st.integers(min_value=0, max_value=5000).map(lambda c: Decimal(c).scaleb(-2))
 
@@ -77,48 +78,43 @@ def _duck(rows_by_table, sql):
     return result
 
 
+def _model(rows_by_table):
+    return SalesModel({name: [dict(zip(SOURCE_SCHEMAS[name].fieldNames(), row)) for row in rows]
+                       for name, rows in rows_by_table.items()})
+
+
 REPORTS = [
-    ("employee_sales", lambda t, c: rel.employee_sales(t.employees, t.customers, t.order_headers, t.payments),
-     rel.EMPLOYEE_SALES_SQL),
-    ("office_sales", lambda t, c: rel.office_sales(t.offices, t.employees, t.customers, t.order_headers, t.payments),
-     rel.OFFICE_SALES_SQL),
-    ("product_sales", lambda t, c: rel.product_sales(t.products, t.order_details, t.order_headers),
-     rel.PRODUCT_SALES_SQL),
-    ("country_sales", lambda t, c: rel.country_sales(t.customers, t.order_headers, t.order_details, t.payments),
-     rel.COUNTRY_SALES_SQL),
+    ("employee_sales", lambda t, c: rel.employee_sales(t.employees, t.customers, t.order_headers, t.payments), SalesModel.employee_sales),
+    ("office_sales", lambda t, c: rel.office_sales(t.offices, t.employees, t.customers, t.order_headers, t.payments), SalesModel.office_sales),
+    ("product_sales", lambda t, c: rel.product_sales(t.products, t.order_details, t.order_headers), SalesModel.product_sales),
+    ("country_sales", lambda t, c: rel.country_sales(t.customers, t.order_headers, t.order_details, t.payments), SalesModel.country_sales),
     ("line_country_orders", lambda t, c: rel.line_country_orders(t.products, t.order_details, t.order_headers,
-                                                                t.customers), rel.LINE_COUNTRY_ORDERS_SQL),
+                                                                t.customers), SalesModel.line_country_orders),
     ("line_country_payments", lambda t, c: rel.line_country_payments(t.products, t.order_details, t.order_headers,
-                                                                    t.customers, t.payments),
-     rel.LINE_COUNTRY_PAYMENTS_SQL),
-    ("loss_sales", lambda t, c: rel.loss_sales(t.products, t.order_details, t.order_headers, t.customers),
-     rel.LOSS_SALES_SQL),
+                                                                    t.customers, t.payments), SalesModel.line_country_payments),
+    ("loss_sales", lambda t, c: rel.loss_sales(t.products, t.order_details, t.order_headers, t.customers), SalesModel.loss_sales),
     ("fanout_overpayers", lambda t, c: rel.fanout_overpayers(t.customers, t.payments, t.order_headers,
-                                                            t.order_details), rel.FANOUT_OVERPAYERS_SQL),
-    ("employee_sales_doc", lambda t, c: doc.employee_sales_doc(c["employees"], c["customers"], c["orders"]),
-     doc.EMPLOYEE_SALES_DOC_SQL),
-    ("office_sales_doc", lambda t, c: doc.office_sales_doc(c["employees"], c["customers"], c["orders"]),
-     doc.OFFICE_SALES_DOC_SQL),
-    ("country_sales_doc", lambda t, c: doc.country_sales_doc(c["customers"], c["orders"]), doc.COUNTRY_SALES_DOC_SQL),
+                                                            t.order_details), SalesModel.fanout_overpayers),
+    ("employee_sales_doc", lambda t, c: doc.employee_sales_doc(c["employees"], c["customers"], c["orders"]), SalesModel.employee_sales_doc),
+    ("office_sales_doc", lambda t, c: doc.office_sales_doc(c["employees"], c["customers"], c["orders"]), SalesModel.office_sales_doc),
+    ("country_sales_doc", lambda t, c: doc.country_sales_doc(c["customers"], c["orders"]), SalesModel.country_sales_doc),
     ("line_country_payments_doc", lambda t, c: doc.line_country_payments_doc(c["orders"], c["customers"],
-                                                                            c["products"]),
-     doc.LINE_COUNTRY_PAYMENTS_DOC_SQL),
-    ("unwound_overpayers_doc", lambda t, c: doc.unwound_overpayers_doc(c["customers"], c["orders"]),
-     doc.UNWOUND_OVERPAYERS_DOC_SQL),
+                                                                            c["products"]), SalesModel.line_country_payments_doc),
+    ("unwound_overpayers_doc", lambda t, c: doc.unwound_overpayers_doc(c["customers"], c["orders"]), SalesModel.unwound_overpayers_doc),
     ("allocated_line_payments", lambda t, c: cor.allocated_line_payments(t.products, t.order_details,
                                                                         t.order_headers, t.customers, t.payments),
      cor.ALLOCATED_LINE_PAYMENTS_SQL),
 ]
 
 
-@pytest.mark.parametrize("name,report,sql", REPORTS, ids=[r[0] for r in REPORTS])
-def test_report_equals_literal_joins(spark, name, report, sql):
+@pytest.mark.parametrize("name,report,expected", REPORTS, ids=[r[0] for r in REPORTS])
+def test_report_equals_every_combination(spark, name, report, expected):
     @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
     @given(data=sales(), partitions=st.integers(1, 5))
     def check(data, partitions):
         tables, rows = _frames(spark, data, partitions)
-        cols, want = _duck(rows, sql)
-        df = report(tables, build_collections(tables))
+        cols, want = _duck(rows, expected) if isinstance(expected, str) else expected(_model(rows))
+        df = report(tables, build_collections(tables) if name.endswith("_doc") else None)
         assert_same_rows(df, cols, want)
 
     check()

@@ -1,43 +1,34 @@
-"""The twenty sales reports against the same reports written as plain join queries and run
-on DuckDB over the same files, on the regular and the dirty copy of the tables."""
+"""The twenty sales reports against plain Python loops over the same files, on the regular and the dirty copy of the
+tables, and the per-customer figures against SQL."""
+
+from functools import lru_cache
 
 import pytest
 
 from docshift import jobs
-from docshift.plans import documents as doc
-from docshift.plans import relational as rel
 from docshift.plans.figures import CUSTOMER_AGGREGATES_SQL
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.conftest import data_dir
+from tests.sales_model import SalesModel
+
+UNORDERED = ("customers_without_orders", "employee_sales", "office_sales", "product_sales", "loss_sales", "loss_sales_doc")
+ORDERED = (
+    "country_sales", "line_country_orders", "line_country_payments", "top_margin_products", "fanout_overpayers",
+    "customers_without_orders_doc", "employee_sales_doc", "office_sales_doc", "product_sales_doc", "country_sales_doc",
+    "car_line_orders_doc", "line_country_payments_doc", "top_margin_products_doc", "unwound_overpayers_doc",
+)
+
+model = lru_cache(SalesModel.read)
 
-CASES = [
-    (jobs.customers_without_orders, rel.CUSTOMERS_WITHOUT_ORDERS_SQL, False),
-    (jobs.employee_sales, rel.EMPLOYEE_SALES_SQL, False),
-    (jobs.office_sales, rel.OFFICE_SALES_SQL, False),
-    (jobs.product_sales, rel.PRODUCT_SALES_SQL, False),
-    (jobs.country_sales, rel.COUNTRY_SALES_SQL, True),
-    (jobs.line_country_orders, rel.LINE_COUNTRY_ORDERS_SQL, True),
-    (jobs.line_country_payments, rel.LINE_COUNTRY_PAYMENTS_SQL, True),
-    (jobs.top_margin_products, rel.TOP_MARGIN_PRODUCTS_SQL, True),
-    (jobs.loss_sales, rel.LOSS_SALES_SQL, False),
-    (jobs.fanout_overpayers, rel.FANOUT_OVERPAYERS_SQL, True),
-    (jobs.customer_figures, CUSTOMER_AGGREGATES_SQL, False),
-    (jobs.customers_without_orders_doc, doc.CUSTOMERS_WITHOUT_ORDERS_DOC_SQL, True),
-    (jobs.employee_sales_doc, doc.EMPLOYEE_SALES_DOC_SQL, True),
-    (jobs.office_sales_doc, doc.OFFICE_SALES_DOC_SQL, True),
-    (jobs.product_sales_doc, doc.PRODUCT_SALES_DOC_SQL, True),
-    (jobs.country_sales_doc, doc.COUNTRY_SALES_DOC_SQL, True),
-    (jobs.car_line_orders_doc, doc.CAR_LINE_ORDERS_DOC_SQL, True),
-    (jobs.line_country_payments_doc, doc.LINE_COUNTRY_PAYMENTS_DOC_SQL, True),
-    (jobs.top_margin_products_doc, doc.TOP_MARGIN_PRODUCTS_DOC_SQL, True),
-    (jobs.loss_sales_doc, doc.LOSS_SALES_DOC_SQL, False),
-    (jobs.unwound_overpayers_doc, doc.UNWOUND_OVERPAYERS_DOC_SQL, True),
-    (jobs.order_document_totals, doc.ORDER_DOCUMENT_TOTALS_SQL, False),
-]
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", UNORDERED + ORDERED)
+def test_report_matches_loops(spark, scale, name):
+    source = data_dir(scale)
+    assert_same_rows(getattr(jobs, name)(spark, source), *getattr(model(source), name)(), ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_join_query(spark, scale, job, sql, ordered):
+def test_customer_figures_match_sql(spark, scale):
     source = data_dir(scale)
-    assert_matches_sql(job(spark, source), source, sql, ordered)
+    assert_matches_sql(jobs.customer_figures(spark, source), source, CUSTOMER_AGGREGATES_SQL)
