@@ -77,7 +77,7 @@ def plan_probes(sample: np.ndarray, rows: int, distance: int) -> list[tuple[int,
     it decides how fast the search is, never what it finds.
     """
     pairs = sample[: len(sample) // 2, None] ^ sample[None, len(sample) // 2 :]
-    plans = []
+    plans, rows = [], max(rows, 1)  # without rows all plans would cost the same, even those with thousands of keys
     for parts in range(1, distance + 2):
         groups, costs = _grouped_bits(sample, parts), []
         for group in groups:
