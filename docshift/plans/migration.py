@@ -31,12 +31,15 @@ from docshift.sources.tables import SalesTables, read_sales_tables
 
 
 def orders_collection(order_headers: DataFrame, order_details: DataFrame,
-                      payments: DataFrame) -> DataFrame:
+                      payments: DataFrame, spread: bool = True) -> DataFrame:
     """One document per order_headers row with ``orderDetails`` (its lines, order number
     removed, repeats kept) and ``payments`` (every payment of its customer, customer number
     removed). Both lists are ``[]`` when empty. Lines of missing orders and payments of
-    customers without orders appear nowhere."""
+    customers without orders appear nowhere. Without ``spread`` no pass looks for very active
+    customers, which suits small updates."""
     with_lines = embed_many(order_headers, order_details, "orderNumber", "orderDetails")
+    if not spread:
+        return embed_many(with_lines, payments, "customerNumber", "payments")
     lists = collect_items(payments, "customerNumber", "payments")
     documents = salted_join(with_lines, lists, "customerNumber", "left", share=0.001,
                             counted=order_headers, spread_by=["orderNumber"])

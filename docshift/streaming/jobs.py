@@ -85,7 +85,7 @@ def start_orders_collection_stream(spark: SparkSession, input_dirs: Mapping[str,
         lines = received(spark, lines_path, ORDER_DETAILS, "orderNumber", buckets, touched)
         payments = received(spark, payments_path, PAYMENTS, "customerNumber", buckets,
                             keys_of(headers, "customerNumber"))
-        rebuilt = orders_collection(headers, lines, payments)
+        rebuilt = orders_collection(headers, lines, payments, spread=False)
         replace_in_buckets(spark, collection_path, rebuilt, "orderNumber", buckets, ORDERS_COLLECTION,
                            keep=touched)
 
