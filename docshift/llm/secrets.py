@@ -83,13 +83,24 @@ def random_spans(text: str, rate: float = 0.001) -> list[tuple[int, int]]:
     return [(start, end) for _, start, end in ranked[:passed]]
 
 
+def _covered(start: int, end: int, known: list[tuple[int, int, int]]) -> bool:
+    """Whether the spans of `known` (start, kind, end), sorted, together leave nothing of start to end open."""
+    for first, _, last in known:
+        if first <= start < last:
+            start = last
+    return start >= end
+
+
 def find_secrets(text: str, rate: float = 0.001) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of all secrets, in code points, by start and then by the order of `KINDS`."""
+    """(start, end, kind) of all secrets, in code points, by start and then by the order of `KINDS`.
+
+    A random string that known formats cover only in part is found as well, so spans can overlap.
+    """
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m.group(1)) >= 12]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(found)
-    found += [(a, 3, b) for a, b in random_spans(text, rate) if not any(a < end and start < b for start, _, end in known)]
+    known = sorted(found)
+    found += [(a, 3, b) for a, b in random_spans(text, rate) if not _covered(a, b, known)]
     return [(start, end, KINDS[kind]) for start, kind, end in sorted(found)]
 
 
