@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("head script style noscript template title svg iframe object select".split())
+_IN_HEAD = set("base link meta noscript script style template title".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
@@ -45,7 +46,14 @@ class _Blocks(HTMLParser):
             if self.open[i][0] not in _INLINE and self.open[i][0] != "p":
                 return
 
+    def _end_head(self) -> None:
+        """Close a head whose end tag was left out, as content that cannot stand in it begins."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag in _INLINE:
             if tag == "br":
                 self.parts.append(" ")
@@ -70,6 +78,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not any(tag in _UNSEEN for tag, _ in self.open):
             self.parts.append(data)
             if any(tag == "a" for tag, _ in self.open):
