@@ -1,25 +1,28 @@
 """Log-likelihood of whole documents under a gated recurrent language model, written in numpy.
 
-The output is factored: first a class of words, then a word in its class. Frequent words have classes and weights of
-their own. All other words form one last class, inside which their smoothed counts over the whole corpus decide; so
-every word of the corpus has a probability, and all probabilities sum to one.
+The output is factored: first a class of words, then a word in its class. The most frequent words, which make up a
+fixed share of all tokens, have classes and weights of their own, so that their number grows with the vocabulary. All
+other words form one last class, inside which their smoothed counts over the whole corpus decide; so every word of the
+corpus has a probability, and all probabilities sum to one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docshift.llm.recurrent import Adam, backward, forward
+from docshift.llm.recurrent import backward, forward
 from docshift.llm.texts import map_texts, settled, spaced_words
 
-_UNITS, _CLASSES, _PER_CLASS, _WINDOW = 24, 16, 32, 64
-_MODELLED = _CLASSES * _PER_CLASS
+_UNITS, _WINDOW = 24, 64
 _END = b""
+_AT_ONCE = 600_000  # tokens that a task learns from together
+_PIECE = 1 << 13  # weights sent in one row
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -29,38 +32,78 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Ids of the modelled words; input table, recurrent weights, and weights and biases of classes and words."""
+    """Ids of the modelled words, by falling frequency; the first id of each class, and their number; all weights.
+
+    `values` are the input table, its spread over the gates, the recurrent weights, and weights and biases of classes
+    and words; `sums` has the squared gradients so far for each of their rows.
+    """
 
     ids: dict[bytes, int]
+    bounds: np.ndarray
     values: list[np.ndarray]
+    sums: list[np.ndarray]
 
     def encode(self, words: list[bytes]) -> np.ndarray:
         """Ids of a text's words; others get one id in ASCII and one beyond."""
-        return np.array([self.ids.get(w, _MODELLED + (not w.isascii())) for w in words], dtype=np.int64)
+        size = len(self.ids)
+        return np.array([self.ids.get(w, size + (not w.isascii())) for w in words], dtype=np.int64)
+
+    def _step(self, i: int, rows: np.ndarray | slice, slope: np.ndarray, rate: float) -> None:
+        """Move some rows of a weight table down their slope, the less the more they have moved (Adagrad)."""
+        flat = slope.reshape(len(slope), -1)
+        self.sums[i][rows] += np.einsum("ij,ij->i", flat, flat) / flat.shape[1]
+        size = rate / np.sqrt(self.sums[i][rows])
+        self.values[i][rows] -= slope * (size if slope.ndim == 1 else size[:, None])
 
-    def outputs(self, states: np.ndarray, after: np.ndarray, learn: bool = False) -> tuple[np.ndarray, list, np.ndarray]:
-        """Natural log probability of each following id; with `learn` also the gradients of output and states."""
-        _, _, to_class, class_bias, to_word, word_bias = self.values
-        kind = np.minimum(after // _PER_CLASS, _CLASSES)
+    def outputs(self, states: np.ndarray, after: np.ndarray, rate: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Natural log probability of each following id; with a `rate` the outputs learn, and the states' slopes follow."""
+        to_class, class_bias, to_word, word_bias = self.values[3:]
+        kind = np.searchsorted(self.bounds, after, side="right") - 1
         rows = np.arange(len(after))
         logs = _log_softmax(states @ to_class + class_bias)
-        found = logs[rows, kind].astype(np.float64)
-        slopes, back = [np.zeros_like(v) for v in self.values[2:]], np.zeros_like(states)
-        if learn:
+        found, back = logs[rows, kind].astype(np.float64), np.zeros_like(states)
+        if rate:
             error = np.exp(logs)
             error[rows, kind] -= 1
-            slopes[0], slopes[1], back = states.T @ error, error.sum(axis=0), error @ to_class.T
-        for c in range(_CLASSES):
-            own = np.flatnonzero(kind == c)
-            if len(own):
-                inner, word = _log_softmax(states[own] @ to_word[c] + word_bias[c]), after[own] % _PER_CLASS
-                found[own] += inner[np.arange(len(own)), word]
-                if learn:
-                    error = np.exp(inner)
-                    error[np.arange(len(own)), word] -= 1
-                    slopes[2][c], slopes[3][c] = states[own].T @ error, error.sum(axis=0)
-                    back[own] += error @ to_word[c].T
-        return found, slopes, back
+            back = error @ to_class.T
+            self._step(3, slice(None), states.T @ error, rate)
+            self._step(4, slice(None), error.sum(axis=0), rate)
+        order = np.argsort(kind, kind="stable")
+        starts = np.searchsorted(kind[order], np.arange(len(self.bounds)))
+        for c in np.flatnonzero(np.diff(starts)):
+            own, words = order[starts[c] : starts[c + 1]], slice(self.bounds[c], self.bounds[c + 1])
+            near, at = states[own], (np.arange(len(own)), after[own] - self.bounds[c])
+            inner = _log_softmax(near @ to_word[words].T + word_bias[words])
+            found[own] += inner[at]
+            if rate:
+                error = np.exp(inner)
+                error[at] -= 1
+                back[own] += error @ to_word[words]
+                self._step(5, words, error.T @ near, rate)
+                self._step(6, words, error.sum(axis=0), rate)
+        return found, back
+
+    def learn(self, texts: list[np.ndarray], lanes: int, rate: float) -> None:
+        """Learn to predict every id of `texts` by truncated backpropagation, the texts side by side in `lanes`."""
+        stream = np.concatenate(texts)
+        length = -(-len(stream) // lanes)
+        after, before, mask = (np.zeros(lanes * length, kind) for kind in (np.int64, np.int64, bool))
+        after[: len(stream)], mask[: len(stream)] = stream, True
+        before[0], before[1:] = self.ids.get(_END, len(self.ids)), after[:-1]
+        after, before, mask = (x.reshape(lanes, length) for x in (after, before, mask))
+        state = None
+        for at in range(0, length, _WINDOW // 2):
+            now = slice(at, at + _WINDOW // 2)
+            seen, places = np.unique(before[:, now], return_inverse=True)
+            places, own, table = places.reshape(lanes, -1), mask[:, now], self.values[0][seen]
+            states, trace = forward(table @ self.values[1], self.values[2], places, own, state)
+            back = np.zeros_like(states)
+            _, back[own.T] = self.outputs(states[own.T], after[:, now].T[own.T], rate)
+            given, turned = backward(len(seen), self.values[2], places, own, trace, back)
+            self._step(0, seen, given @ self.values[1].T, rate)
+            self._step(1, slice(None), table.T @ given, rate)
+            self._step(2, slice(None), turned, rate)
+            state = states[-1]
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log10 probability of each text's ids, the state carried from window to window to its end."""
@@ -73,53 +116,109 @@ class LanguageModel:
                 lanes, state = lanes[running], state[running]
                 width = min(_WINDOW, len(texts[lanes[-1]]) - begin)
                 after, mask = np.zeros((len(lanes), width), np.int64), np.zeros((len(lanes), width), bool)
-                before = np.full((len(lanes), width), self.ids.get(_END, _MODELLED))
+                before = np.full((len(lanes), width), self.ids.get(_END, len(self.ids)))
                 for row, i in enumerate(lanes):
                     part = texts[i][begin : begin + width]
                     after[row, : len(part)], mask[row, : len(part)] = part, True
                     before[row, 1:] = after[row, :-1]
                     if begin:
                         before[row, 0] = texts[i][begin - 1]
-                states, _ = forward(self.values[0], self.values[1], before, mask, state)
+                seen, places = np.unique(before, return_inverse=True)
+                states, _ = forward(self.values[0][seen] @ self.values[1], self.values[2], places.reshape(before.shape), mask, state)
                 state = states[-1]
-                logs, _, _ = self.outputs(states[mask.T], after.T[mask.T])
+                logs, _ = self.outputs(states[mask.T], after.T[mask.T])
                 totals[lanes] += np.bincount(np.nonzero(mask.T)[1], weights=logs, minlength=len(lanes))
         return totals / np.log(10)
 
 
-def fit_model(words: list[bytes], texts: list[list[bytes]], steps: int = 700, lanes: int = 48, seed: int = 0) -> LanguageModel:
-    """Learn to predict `texts`, each with its end, by truncated backpropagation; `words` get classes in order."""
-    random = np.random.default_rng(seed)
-    shapes = [(_MODELLED + 2, 3 * _UNITS), (_UNITS, 3 * _UNITS), (_UNITS, _CLASSES + 1), (_CLASSES + 1,), (_CLASSES, _UNITS, _PER_CLASS), (_CLASSES, _PER_CLASS)]
-    model = LanguageModel({w: i for i, w in enumerate(words[:_MODELLED])}, [random.normal(0, 0.1, s).astype(np.float32) for s in shapes])
-    stream = np.concatenate([np.zeros(0, np.int64), *[model.encode(texts[i]) for i in random.permutation(len(texts))]])
-    length = len(stream) // lanes
-    if length < 2:
-        return model
-    stream, adam, state = stream[: lanes * length].reshape(lanes, length), Adam(model.values, 0.01), None
-    window, at = min(_WINDOW // 2, length - 1), 0
-    for step in range(steps):
-        if at + window + 1 > length:
-            at, state = 0, None
-        adam.rate = 0.01 * (1 - step / steps) + 0.0005
-        before, after = stream[:, at : at + window], stream[:, at + 1 : at + window + 1]
-        mask = np.ones(before.shape, bool)
-        states, trace = forward(model.values[0], model.values[1], before, mask, state)
-        _, slopes, back = model.outputs(states.reshape(-1, _UNITS), after.T.ravel(), learn=True)
-        inner = backward(_MODELLED + 2, model.values[1], before, mask, trace, back.reshape(states.shape))
-        adam.update([s / after.size for s in (*inner, *slopes)])
-        state, at = states[-1], at + window
+def new_model(words: list[bytes], counts: np.ndarray, others: int, seed: int = 0) -> LanguageModel:
+    """A model of `words`, by falling count, that starts from how often they and all `others` occur.
+
+    Classes grow with the square root of the rank, so that frequent words share theirs with few.
+    """
+    random, size = np.random.default_rng(seed), len(words)
+    classes = int(np.ceil(np.sqrt(size) / 2))
+    bounds = np.unique((size * (np.arange(classes + 1) / max(classes, 1)) ** 2).astype(np.int64))
+    shapes = [(size + 2, _UNITS), (_UNITS, 3 * _UNITS), (_UNITS, 3 * _UNITS), (_UNITS, len(bounds)), (len(bounds),), (size, _UNITS), (size,)]
+    values = [random.normal(0, 0.1, s).astype(np.float32) for s in shapes]
+    values[1] *= 2
+    inside = np.add.reduceat(counts, bounds[:-1]) if size else np.zeros(0)
+    values[4] = np.log(np.r_[inside, others] + 0.1).astype(np.float32)
+    values[6] = np.log(counts + 0.1).astype(np.float32)
+    return LanguageModel({w: i for i, w in enumerate(words)}, bounds, values, [np.full(s[0], 0.1, np.float32) for s in shapes])
+
+
+def train_model(texts: DataFrame, model: LanguageModel, total: int, rounds: int = 3, rate: float = 0.1) -> LanguageModel:
+    """Learn from every row of `texts` (text: binary), `total` tokens, in the tasks that read them.
+
+    Each round takes another part of the rows. Every task learns from its own, starting from the same weights; the
+    next round starts from their mean, weighted by tokens. Small corpora are read several times.
+    """
+    lanes, times = int(np.clip(total // 10_000, 8, 256)), int(np.clip(2_000_000 // max(total, 1), 1, 8))
+    slot = F.pmod(F.monotonically_increasing_id(), F.lit(rounds))
+    texts = texts.select("text", slot.alias("slot"))
+    for i in range(rounds):
+        shared = texts.sparkSession.sparkContext.broadcast(model)
+
+        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            own, tokens, waiting, size = None, 0, [], 0
+
+            def work() -> None:
+                for _ in range(times):
+                    own.learn(waiting, min(lanes, size), rate)
+
+            for batch in batches:
+                own = own or replace(shared.value, values=[v.copy() for v in shared.value.values], sums=[v.copy() for v in shared.value.sums])
+                for text in batch["text"]:
+                    waiting.append(own.encode([*spaced_words(text or b""), _END]))
+                    size += len(waiting[-1])
+                    if size >= _AT_ONCE:
+                        work()
+                        tokens, waiting, size = tokens + size, [], 0
+            if size:
+                work()
+            if tokens + size:
+                flat = np.concatenate([v.ravel() for v in (*own.values, *own.sums)])
+                places = range(0, len(flat), _PIECE)
+                yield pd.DataFrame({"place": places, "tokens": tokens + size, "piece": [flat[p : p + _PIECE].tobytes() for p in places]})
+
+        def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums = {}
+            for batch in batches:
+                for place, tokens, piece in zip(batch["place"], batch["tokens"], batch["piece"]):
+                    weight, held = sums.get(place, (0, 0.0))
+                    sums[place] = weight + tokens, held + tokens * np.frombuffer(piece, np.float32).astype(np.float64)
+            if sums:
+                yield pd.DataFrame({"place": list(sums), "piece": [(held / n).astype(np.float32).tobytes() for n, held in sums.values()]})
+
+        learned = texts.where(F.col("slot") == i).select("text").mapInPandas(learn, "place bigint, tokens bigint, piece binary")
+        pieces = learned.repartition("place").mapInPandas(average, "place bigint, piece binary").toPandas().sort_values("place")
+        if len(pieces):
+            flat, arrays = np.frombuffer(b"".join(map(bytes, pieces["piece"])), np.float32), [*model.values, *model.sums]
+            parts = np.split(flat, np.cumsum([a.size for a in arrays])[:-1])
+            arrays = [part.reshape(a.shape) for part, a in zip(parts, arrays)]
+            model = replace(model, values=arrays[: len(model.values)], sums=arrays[len(model.values) :])
+        shared.unpersist()
     return model
 
 
-def score_texts(docs: DataFrame, learn: Column, sample: int = 2000, direct: int = 50_000) -> DataFrame:
+def modelled_words(counts: DataFrame, total: int, share: float) -> int:
+    """How many of the most frequent words of `counts` (word, n) make up `share` of all tokens."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    n, words = sizes["n"].to_numpy(dtype=np.int64), sizes["words"].to_numpy(dtype=np.int64)
+    before = np.cumsum(n * words) - n * words
+    return int(np.clip(np.ceil((share * total - before) / n), 0, words).sum())
+
+
+def score_texts(docs: DataFrame, learn: Column, share: float = 0.8, direct: int = 50_000) -> DataFrame:
     """Per row of `docs` (doc_id, text): token counts and log10 probabilities, learned from the rows with `learn`.
 
     Tokens are words between white space, A-Z in lower case, and one end per text. `train_tokens` is the number of
     tokens learned from, `n_known` those of a text seen there; `base_score` adds up the smoothed logarithms of their
-    counts, `score` is the recurrent model's. Counts cover the whole corpus. The network learns from at most `sample`
-    texts; the counts of the `direct` most frequent words go to all tasks, all others are joined. Null and empty
-    texts are an end alone; repeated rows are all returned; other columns are ignored.
+    counts, `score` is the recurrent model's. Counts and network learn from the whole corpus; the network tells the
+    most frequent words apart that make up `share` of all tokens. The counts of those, and of the `direct` most
+    frequent words at least, go to all tasks, all others are joined. Null and empty texts are an end alone; repeated
+    rows are all returned; other columns are ignored.
     """
     spark = docs.sparkSession
     chosen = docs.where(learn)
@@ -133,12 +232,13 @@ def score_texts(docs: DataFrame, learn: Column, sample: int = 2000, direct: int
     texts = chosen.select(F.col("text").cast("binary").alias("text"))
     counts = settled(texts.mapInPandas(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(direct).toPandas()
+    modelled = modelled_words(counts, total, share)
+    top = counts.orderBy(F.desc("n"), "word").limit(max(direct, modelled)).toPandas()
     known = dict(zip(map(bytes, top["word"]), top["n"].tolist()))
-    own = chosen.select("doc_id", F.col("text").cast("binary").alias("text")).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample).toPandas()
-    model = fit_model(list(known), [[*spaced_words(t or b""), _END] for t in own["text"]])
+    often = np.array(list(known.values())[:modelled], dtype=np.int64)
+    model = train_model(texts, new_model(list(known)[:modelled], often, total - int(often.sum())), total)
     bottom = np.log10(total + 0.1 * (distinct + 1))
-    rest = 1 - sum(n + 0.1 for n in list(known.values())[:_MODELLED]) / 10**bottom
+    rest = 1 - (often + 0.1).sum() / 10**bottom
     shared = spark.sparkContext.broadcast((model, known))
 
     def label(batch: list[bytes]) -> dict:
@@ -147,7 +247,7 @@ def score_texts(docs: DataFrame, learn: Column, sample: int = 2000, direct: int
         ids = [model.encode(words) for words in rows]
         seen = [np.array([known.get(w, 0) for w in words], dtype=np.float64) for words in rows]
         base = [np.where(n > 0, np.log10(n + 0.1) - bottom, 0.0) for n in seen]
-        other = [i >= _MODELLED for i in ids]
+        other = [i >= modelled for i in ids]
         return {
             "n_tokens": [len(words) for words in rows], "n_known": [int((n > 0).sum()) for n in seen],
             "base_score": [b.sum() for b in base],
