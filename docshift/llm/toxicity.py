@@ -1,6 +1,7 @@
 """Toxicity by compression distance: which of two zstandard dictionaries shortens a text's windows more?
 
-A window is one word with the spaces around it. Zstandard can't tell such short strings apart as they are: it
+A window is one word with the spaces around it, or a run of several words, as ordinary words in sequence can be an
+insult or a threat. Zstandard can't tell such short strings apart as they are: it
 matches four bytes at least and counts whole bytes. So every byte is first widened to a fixed four-byte code,
 which makes one letter a match and a whole word in a dictionary worth several bytes.
 """
@@ -20,6 +21,7 @@ from docshift.llm.texts import fit_logistic, labelled_sample, letter_words, logi
 
 _CODES = [bytes(code) for code in np.random.default_rng(5).integers(0, 256, (256, 4), dtype=np.uint8)]
 _LONGEST = 64  # longer words are cut into windows of so many bytes
+_RUN = 4  # words in a window of several
 
 
 def _widen(text: bytes) -> bytes:
@@ -43,12 +45,21 @@ def _windows(text: bytes) -> list[bytes]:
     return words
 
 
+def _pairs(words: list[bytes]) -> list[bytes]:
+    return [a + b" " + b for a, b in zip(words, words[1:])]
+
+
 @dataclass
 class ToxicityModel:
-    """Two dictionaries, the tail thresholds of ordinary windows, and the weights that join them per document."""
+    """Two dictionaries, the tail thresholds of ordinary windows, and the weights that join them per document.
+
+    `pairs` are the neighbouring words in the toxic dictionary's passages. A run without any of them is shortened by
+    its single words alone, which have windows of their own, so only runs with such a pair are compressed.
+    """
 
     ordinary: bytes
     toxic: bytes
+    pairs: frozenset[bytes] = frozenset()
     surprise: np.ndarray | None = None
     weights: np.ndarray | None = None
     memory: int = 400_000
@@ -79,52 +90,100 @@ class ToxicityModel:
             found = self._seen[window] = min(plain, 99), min(max(plain - toxic, 0), 49)
         return found
 
+    def runs(self, words: list[bytes]) -> list[bytes]:
+        """Overlapping windows of several words that hold a pair of the toxic passages."""
+        found = [i for i, pair in enumerate(_pairs(words)) if pair in self.pairs]
+        starts = {start for i in found for start in range(max(i + 2 - _RUN, 0), i + 1)}
+        return [b" ".join(words[start : start + _RUN]) for start in sorted(starts)]
+
     def features(self, text: bytes) -> list[float]:
-        """How rare the three most suspicious windows would be in ordinary text, and the number of windows."""
-        windows = _windows(text)
-        top = sorted((self.surprise[self.lengths(w)] for w in windows), reverse=True)[:3]
-        top += [0.0] * (3 - len(top))
-        return [top[0], top[1], top[2], math.log1p(len(windows))]
+        """How rare the three most suspicious words and runs would be in ordinary text, and the number of words."""
+        words, top = _windows(text), []
+        for surprise, windows in zip(self.surprise, (words, self.runs(words))):
+            most = sorted((surprise[self.lengths(w)] for w in windows), reverse=True)[:3]
+            top += most + [0.0] * (3 - len(most))
+        return [*top, math.log1p(len(words))]
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        features = np.array([self.features(t) for t in texts]).reshape(-1, 4)
+        features = np.array([self.features(t) for t in texts]).reshape(-1, 7)
         return logistic(features @ self.weights[:-1] + self.weights[-1])
 
 
-def fit_toxicity(texts: list[bytes], labels: np.ndarray, base_words: int = 1500, least_odds: float = 2.5) -> ToxicityModel:
-    """Train both dictionaries on half of the texts and calibrate thresholds on the other half.
+def _marked(texts: list[list[bytes]], labels: np.ndarray, least_odds: float) -> tuple[list[bytes], list[bytes]]:
+    """What toxic texts use at least exp(`least_odds`) times as often, and what ordinary ones use; most frequent first."""
+    counts = [Counter(w for t, label in zip(texts, labels) if label == y for w in sorted(set(t))) for y in (0, 1)]
+    sizes = [int((labels == y).sum()) for y in (0, 1)]
+
+    def odds(w: bytes) -> float:
+        return math.log((counts[1][w] + 0.5) / (sizes[1] + 1)) - math.log((counts[0][w] + 0.5) / (sizes[0] + 1))
+
+    marked = [w for w, n in counts[1].items() if n >= 3 and odds(w) > least_odds]
+    return sorted(marked, key=lambda w: (-counts[1][w], w)), [w for w, _ in counts[0].most_common(14_000)]
+
+
+def _dictionaries(texts: list[list[bytes]], labels: np.ndarray, base_words: int, least_odds: float) -> ToxicityModel:
+    """A model of texts, given as words, without thresholds and weights.
 
     A toxic document is ordinary prose for the most part. Both dictionaries therefore hold the most frequent
-    ordinary words; the toxic one adds the words that toxic documents use at least exp(`least_odds`) times as
-    often, the ordinary one as many further ordinary words.
+    ordinary words; the toxic one adds the words and passages that mark toxic documents, the ordinary one as many
+    further ordinary words and passages.
+    """
+    marked, usual = _marked(texts, labels, least_odds)
+    marked_pairs, usual_pairs = _marked([_pairs(t) for t in texts], labels, least_odds)
+    pairs, passages = frozenset(marked_pairs[:6000]), Counter()
+    for words, label in zip(texts, labels):
+        passage = []
+        for i, pair in enumerate(_pairs(words) + [b""] if label == 1 else []):
+            if pair in pairs:
+                passage = [*(passage or [words[i]]), words[i + 1]]
+            elif passage:
+                passages[b" ".join(passage)] += 1
+                passage = []
+    runs = b" ".join(p for p, _ in passages.most_common(6000)[::-1])
+    base, toxic = b" ".join(usual[:base_words][::-1]), b" ".join(marked[:6000][::-1])
+    further, usual_runs = b" ".join(usual[base_words:])[: len(toxic)], b" ".join(usual_pairs)[: len(runs)]
+    return ToxicityModel(*(_widen(b" " + b" ".join(parts) + b" ") for parts in ((usual_runs, base, further), (runs, base, toxic))), pairs)
+
+
+def _calibrate(model: ToxicityModel, ordinary: list[list[bytes]]) -> None:
+    """Learn from unseen ordinary texts how rare it is that a window of a length is saved at least so much."""
+    seen, model.surprise = np.zeros((2, 100, 50)), np.zeros((2, 100, 50))
+    for words in ordinary:
+        for kind, windows in enumerate((words, model.runs(words))):
+            for w in windows:
+                seen[(kind, *model.lengths(w))] += 1
+        seen[1, 0, 0] += max(len(words) - 1, 0)  # runs without a pair of the toxic passages save nothing
+    for own, surprise in zip(seen, model.surprise):
+        tail = np.cumsum(own[:, ::-1], axis=1)[:, ::-1]
+        usual = (tail.sum(axis=0) + 0.5) / (own.sum() + 1)  # stands in for lengths with few ordinary windows
+        surprise[:] = -np.log((tail + usual) / (own.sum(axis=1, keepdims=True) + 1))
+        surprise[:, 0] = 0.0
+
+
+def fit_toxicity(texts: list[bytes], labels: np.ndarray, base_words: int = 1500, least_odds: float = 2.5) -> ToxicityModel:
+    """Train both dictionaries, and weigh features of texts that the dictionaries had not seen.
+
+    Half of the ordinary texts fill dictionaries, the other half sets thresholds. Toxic texts are few: all of them
+    fill the final dictionary, but for the weights each half is judged by a dictionary made from the other half.
     """
-    half = np.arange(len(texts)) % 2 == 0
-    counts, sizes = {}, {}
-    for y in (0, 1):
-        own = [t for t, label, first in zip(texts, labels, half) if label == y and (first or y == 1)]
-        counts[y], sizes[y] = Counter(w for t in own for w in sorted(set(_windows(t)))), len(own)
-    odds = {
-        w: math.log((n + 0.5) / (sizes[1] + 1)) - math.log((counts[0][w] + 0.5) / (sizes[0] + 1))
-        for w, n in counts[1].items() if n >= 3
-    }
-    marked = sorted((w for w, x in odds.items() if x > least_odds), key=lambda w: (counts[1][w], w))[-6000:]
-    usual = [w for w, _ in counts[0].most_common(base_words + 12_000)]
-    base, toxic = b" ".join(usual[:base_words][::-1]), b" ".join(marked)
-    further = b" ".join(usual[base_words:])[: len(toxic)]
-    model = ToxicityModel(_widen(b" " + base + b" " + further + b" "), _widen(b" " + base + b" " + toxic + b" "))
-
-    seen = np.zeros((100, 50))
-    for text, label, first in zip(texts, labels, half):
-        if label == 0 and not first:
-            for w in _windows(text):
-                seen[model.lengths(w)] += 1
-    tail = np.cumsum(seen[:, ::-1], axis=1)[:, ::-1]  # windows of a length that are saved at least so much
-    usual = (tail.sum(axis=0) + 0.5) / (seen.sum() + 1)  # stands in for lengths with few ordinary windows
-    model.surprise = -np.log((tail + usual) / (seen.sum(axis=1, keepdims=True) + 1))
-    model.surprise[:, 0] = 0.0
-    check = [i for i in range(len(texts)) if not half[i] or labels[i] == 1]
-    features = np.array([model.features(texts[i]) for i in check]).reshape(-1, 4)
-    model.weights = fit_logistic(features, labels[check])
+    words, order = [_windows(t) for t in texts], np.arange(len(texts))
+    toxic, ordinary = order[labels == 1], order[labels == 0]
+    unseen = [words[i] for i in ordinary[1::2]]
+
+    def trained(own: np.ndarray) -> ToxicityModel:
+        chosen = np.sort(np.r_[own, ordinary[::2]])
+        model = _dictionaries([words[i] for i in chosen], labels[chosen], base_words, least_odds)
+        _calibrate(model, unseen)
+        return model
+
+    features, truth = [], []
+    for first in (0, 1):
+        model = trained(toxic[first::2])
+        for i in (*toxic[1 - first :: 2], *ordinary[1 + 2 * first :: 4]):
+            features.append(model.features(texts[i]))
+            truth.append(labels[i])
+    model = trained(toxic)
+    model.weights = fit_logistic(np.array(features).reshape(-1, 7), np.array(truth))
     return model
 
 
