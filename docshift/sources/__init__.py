@@ -1,6 +1,7 @@
 """Sources and sinks: relational tables in, document collections out."""
 
 from docshift.sources.collections import (
+    CollectionWriter,
     committed_versions,
     current_version,
     read_collection,
@@ -17,6 +18,7 @@ from docshift.sources.tables import (
 )
 
 __all__ = [
+    "CollectionWriter",
     "SalesTables",
     "committed_versions",
     "conform",

@@ -1,16 +1,17 @@
 """Document collections on shared storage.
 
 A collection is a folder of committed versions. Each write goes to a new version folder,
-``v-<number>-<id>``, numbered one above the last, whatever the clocks of its writers say; Spark's output committer writes ``_SUCCESS`` into it only after every task
-has committed. Readers take the newest version that has ``_SUCCESS``, so a writer stopped part way
+``v-<number>-<id>``, numbered one above the last, whatever the clocks of its writers say; Spark's
+output committer writes ``_SUCCESS`` into it only after every task has committed. Readers take the newest version that has ``_SUCCESS``, so a writer stopped part way
 leaves nothing a reader can see, a rerun replaces the collection instead of appending to it, and
-readers never observe a half-written version. Older versions are left in place for the owner of
-the folder to expire.
+readers never observe a half-written version. Older versions stay until the writer that made them
+removes them (``CollectionWriter.expire``).
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def current_version(spark: SparkSession, path: str) -> str | None:
 
 
 def write_collection(df: DataFrame, path: str, fmt: str = "parquet",
-                     options: dict[str, str] | None = None) -> str:
+                     options: dict[str, str] | None = None, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new committed version of the collection at ``path``; returns the
     version folder."""
     path = path.rstrip("/")
@@ -47,7 +48,7 @@ def write_collection(df: DataFrame, path: str, fmt: str = "parquet",
     writer = df.write.mode("errorifexists").format(fmt)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
-    writer.save(target)
+    writer.save(target, partitionBy=list(partition_by) or None)
     return target
 
 
@@ -63,6 +64,32 @@ def read_collection(spark: SparkSession, path: str, schema: StructType | None =
     return reader.load(version)
 
 
+class CollectionWriter:
+    """Writes whole copies of one collection and removes those that its own newer copies replace.
+
+    Only versions that this writer made itself are ever removed, never what others left in the folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.versions: list[str] = []
+
+    def write(self, df: DataFrame, fmt: str = "parquet") -> str:
+        """Write ``df`` as the newest version; returns its folder."""
+        self.versions.append(write_collection(df, self.path, fmt))
+        return self.versions[-1]
+
+    def expire(self, keep: int = 1) -> list[str]:
+        """Remove the data of all but the last ``keep`` versions written here; returns their folders.
+
+        Newest means written last. The newest committed version of the collection always stays, and a
+        second call finds nothing to remove. Readers that still use an old version need a larger ``keep``."""
+        current = current_version(self.spark, self.path)
+        outdated = [v for v in self.versions[: -max(keep, 1)] if v != current and storage.exists(self.spark, v)]
+        for version in outdated:
+            storage.remove(self.spark, version)
+        return outdated
+
+
 CORRUPT = "_corrupt_record"
 
 

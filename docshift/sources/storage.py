@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself, with all it holds."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty if it does not exist."""
     fs, jpath = _fs(spark, path)

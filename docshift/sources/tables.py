@@ -7,7 +7,9 @@ Parquet is the landing format; a JDBC reader covers extraction from an operation
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,17 +75,22 @@ class SalesTables:
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in SOURCE_SCHEMAS}
 
-    def register_views(self, prefix: str = "") -> None:
-        """Register each table as a temporary view so that SQL can query it by name."""
-        for name, df in self.as_dict().items():
-            df.createOrReplaceTempView(prefix + name)
-
 
 def read_sales_tables(spark: SparkSession, source_dir: str) -> SalesTables:
     return SalesTables(**{name: read_table(spark, source_dir, name) for name in SOURCE_SCHEMAS})
 
 
-def read_query(spark: SparkSession, tables: SalesTables, sql: str) -> DataFrame:
-    """Run SQL over the sales tables, each visible under its own name."""
-    tables.register_views()
-    return spark.sql(sql)
+def read_query(spark: SparkSession, tables: SalesTables | Mapping[str, DataFrame], sql: str,
+               args: Mapping[str, Any] | None = None) -> DataFrame:
+    """Answer a SQL query over ``tables``, each visible in it under its own name.
+
+    Names are bound inside the query alone: nothing is registered in the session, so two callers
+    may use one name for different tables, and views and tables of the session with these names
+    stay as they are but are hidden. The text must be one query (a final semicolon is allowed);
+    statements that create, change or drop something are rejected. Values that come from outside
+    belong into ``args``, which fills named markers such as ``:country`` without pasting text."""
+    by_name = tables.as_dict() if isinstance(tables, SalesTables) else tables
+    frames = {f"table{i}": df for i, df in enumerate(by_name.values())}
+    named = ", ".join(f"`{name}` AS (SELECT * FROM {{{marker}}})" for name, marker in zip(by_name, frames))
+    query = sql.rstrip("; \n\t").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {named} (\n{query}\n)", args=dict(args or {}), **frames)

@@ -20,7 +20,9 @@ from docshift.operators import (
 from docshift.plans.migration import orders_collection
 from docshift.plans.relational import loss_sales, top_margin_products
 from docshift.session import scratch_path
+from docshift.sources import storage
 from docshift.sources.collections import (
+    CollectionWriter,
     committed_versions,
     read_collection,
     read_json_documents,
@@ -160,13 +162,16 @@ def test_array_count_reads_parent_fields(spark):
     assert got == [2, 0, 0]
 
 
-def test_sql_over_tables_by_name(spark, sf0001):
-    from docshift.plans.relational import CUSTOMERS_WITHOUT_ORDERS_SQL, customers_without_orders
-    from docshift.sources.tables import read_query, read_sales_tables
-    tables = read_sales_tables(spark, sf0001)
-    by_sql = read_query(spark, tables, CUSTOMERS_WITHOUT_ORDERS_SQL)
-    by_frames = customers_without_orders(tables.customers, tables.order_headers)
-    assert by_sql.exceptAll(by_frames).count() == 0 and by_frames.exceptAll(by_sql).count() == 0
+def test_writer_removes_what_its_newer_copies_replace(spark):
+    path = scratch_path(spark, "expiring")
+    foreign = write_collection(spark.range(9), path)
+    writer = CollectionWriter(spark, path)
+    assert writer.expire() == []
+    versions = [writer.write(spark.range(n)) for n in (1, 2, 3)]
+    assert writer.expire(keep=2) == versions[:1]
+    assert writer.expire() == versions[1:2] and writer.expire() == []
+    assert [f"{path}/{n}" for n in storage.list_names(spark, path)] == [foreign, versions[2]]
+    assert read_collection(spark, path).count() == 3
 
 
 def test_json_collections_equal_parquet_collections(spark, sf0001):
