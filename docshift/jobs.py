@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docshift.model import ORDERS_COLLECTION, SOURCE_SCHEMAS
+from docshift.plans import acceptance, assortment, balances, cleaning, restoration
 from docshift.plans import approximate as approx
 from docshift.plans import corrected as cor
 from docshift.plans import documents as doc
@@ -30,7 +31,7 @@ from docshift.plans.migration import (
 )
 from docshift.session import scratch_path
 from docshift.sources.collections import read_collection, read_json_documents, write_collection
-from docshift.sources.tables import read_sales_tables, read_table
+from docshift.sources.tables import read_query, read_sales_tables, read_table
 
 
 def _written(spark: SparkSession, df: DataFrame, purpose: str, fmt: str = "parquet") -> DataFrame:
@@ -373,3 +374,61 @@ def late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
 def line_country_orders_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     t = read_sales_tables(spark, source_dir)
     return extras.line_country_orders_wide(t.products, t.order_details, t.order_headers, t.customers)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return assortment.products_bought_together(t.order_headers, t.order_details)
+
+
+def product_line_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return assortment.product_line_sheets(t.products, t.customers, t.order_headers, t.order_details)
+
+
+def employee_customers_abroad(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return lk.employee_customers_abroad(t.employees, t.offices, t.customers)
+
+
+# Balances ------------------------------------------------------------------------------------
+
+def order_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return balances.order_settlement(t.order_headers, t.order_details, t.payments)
+
+
+def answer_sql(spark: SparkSession, source_dir: str, sql: str) -> DataFrame:
+    """Answer a SQL query that names the seven source tables."""
+    return read_query(spark, read_sales_tables(spark, source_dir), sql)
+
+
+def customers_over_credit_limit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return answer_sql(spark, source_dir, balances.CUSTOMERS_OVER_CREDIT_LIMIT_SQL)
+
+
+# Cleaning the sources, and the way back ------------------------------------------------------
+
+def country_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return cleaning.country_spellings(t.customers, t.offices)
+
+
+def clean_sales_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write cleaned copies of the source tables under the shared folder; returns what changed."""
+    return cleaning.clean_sales_tables(spark, read_sales_tables(spark, source_dir), scratch_path(spark, "cleaned"))
+
+
+def tables_from_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the seven tables from the collections, write them under the shared folder, and
+    return how much of each source table came back."""
+    rebuilt = restoration.tables_from_collections(ensure_collections(spark, source_dir))
+    written = {name: _written(spark, df, f"restored/{name}") for name, df in rebuilt.items()}
+    return restoration.rows_restored(read_sales_tables(spark, source_dir).as_dict(), written)
+
+
+def compare_report_forms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the ten reports over the tables with those over the collections; rows that only one
+    form has are written under the shared folder."""
+    pairs = acceptance.report_pairs(read_sales_tables(spark, source_dir), ensure_collections(spark, source_dir))
+    return acceptance.compare_forms(pairs, scratch_path(spark, "report-differences"))

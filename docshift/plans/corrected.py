@@ -39,19 +39,6 @@ def employee_order_value(employees: DataFrame, customers: DataFrame, order_heade
                          F.coalesce("orderValue", _zero()).alias("orderValue"))
 
 
-EMPLOYEE_ORDER_VALUE_SQL = """
-SELECT e.employeeNumber, e.firstName, e.lastName,
-       count(DISTINCT c.customerNumber) AS NbCustomers,
-       count(DISTINCT o.orderNumber) AS NbOrders,
-       CAST(coalesce(sum(od.quantityOrdered * od.priceEach), 0) AS DECIMAL(38,2)) AS orderValue
-FROM employees e
-LEFT JOIN customers c ON c.salesRepEmployeeNumber = e.employeeNumber
-LEFT JOIN order_headers o ON o.customerNumber = c.customerNumber
-LEFT JOIN order_details od ON od.orderNumber = o.orderNumber
-GROUP BY e.employeeNumber, e.firstName, e.lastName
-"""
-
-
 def office_order_value(offices: DataFrame, employees: DataFrame, customers: DataFrame,
                        order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
     """Per office, empty ones included: customers of its employees, their orders, the value of
@@ -78,22 +65,6 @@ def office_order_value(offices: DataFrame, employees: DataFrame, customers: Data
                     .alias("customersFromDifferentCountry")))
 
 
-OFFICE_ORDER_VALUE_SQL = """
-SELECT f.officeCode, f.city, f.country,
-       count(DISTINCT c.customerNumber) AS NbCustomers,
-       count(DISTINCT o.orderNumber) AS NbOrders,
-       CAST(coalesce(sum(od.quantityOrdered * od.priceEach), 0) AS DECIMAL(38,2)) AS orderValue,
-       count(DISTINCT CASE WHEN c.country <> f.country THEN c.customerNumber END)
-         AS customersFromDifferentCountry
-FROM offices f
-LEFT JOIN employees e ON e.officeCode = f.officeCode
-LEFT JOIN customers c ON c.salesRepEmployeeNumber = e.employeeNumber
-LEFT JOIN order_headers o ON o.customerNumber = c.customerNumber
-LEFT JOIN order_details od ON od.orderNumber = o.orderNumber
-GROUP BY f.officeCode, f.city, f.country
-"""
-
-
 def country_true_totals(customers: DataFrame, order_headers: DataFrame, order_details: DataFrame,
                         payments: DataFrame) -> DataFrame:
     """Per customer country: orders, value of their lines and amount paid, each line and each

@@ -3,35 +3,15 @@ the contingency table of orders in wide form."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docshift.functions import total
 from docshift.model import TOTAL
+from docshift.plans.cleaning import clean_country, clean_country_sql
 from docshift.plans.figures import customer_aggregates
 from docshift.plans.relational import line_country_orders
 
-# Country names that mean the same country as another name once spelling is normalised
-# (upper case, dots removed, runs of spaces collapsed, ends trimmed): the other name first,
-# then the name the reports use.
-COUNTRY_ALIASES = {
-    "ESPAÑA": "SPAIN",
-    "DEUTSCHLAND": "GERMANY",
-    "UNITED STATES": "USA",
-    "UK": "UNITED KINGDOM",
-}
-
-
-def clean_country(c: str | Column) -> Column:
-    """One spelling per country: upper case, no dots, single inner spaces, trimmed, and the
-    aliases above mapped to their report name; null stays null."""
-    col = F.col(c) if isinstance(c, str) else c
-    squeezed = F.trim(F.regexp_replace(F.regexp_replace(F.upper(col), r"\.", ""), r"\s+", " "))
-    mapped = F.lit(None).cast("string")
-    for alias, name in COUNTRY_ALIASES.items():
-        mapped = F.when(squeezed == F.lit(alias), F.lit(name)).otherwise(mapped)
-    return F.coalesce(mapped, squeezed)
-
 
 def clean_country_totals(customers: DataFrame, order_headers: DataFrame,
                          order_details: DataFrame, payments: DataFrame) -> DataFrame:
@@ -46,19 +26,13 @@ def clean_country_totals(customers: DataFrame, order_headers: DataFrame,
             .orderBy(F.col("country").asc_nulls_first()))
 
 
-def _clean_country_sql(expr: str) -> str:
-    squeezed = f"trim(regexp_replace(regexp_replace(upper({expr}), '\\.', '', 'g'), '\\s+', ' ', 'g'))"
-    cases = " ".join(f"WHEN '{a}' THEN '{n}'" for a, n in COUNTRY_ALIASES.items())
-    return f"coalesce(CASE {squeezed} {cases} END, {squeezed})"
-
-
 CLEAN_COUNTRY_TOTALS_SQL = f"""
 WITH lines AS (SELECT orderNumber, sum(quantityOrdered * priceEach) AS v FROM order_details GROUP BY orderNumber),
 ordered AS (
   SELECT o.customerNumber, count(*) AS n, coalesce(sum(l.v), 0) AS v
   FROM order_headers o LEFT JOIN lines l ON l.orderNumber = o.orderNumber GROUP BY o.customerNumber),
 paid AS (SELECT customerNumber, sum(amount) AS p FROM payments GROUP BY customerNumber)
-SELECT {_clean_country_sql('c.country')} AS country,
+SELECT {clean_country_sql('c.country')} AS country,
        count(*) AS customers,
        CAST(coalesce(sum(ordered.n), 0) AS BIGINT) AS orders,
        CAST(coalesce(sum(ordered.v), 0) AS DECIMAL(38,2)) AS orderValue,
@@ -88,7 +62,7 @@ def late_shipments(customers: DataFrame, order_headers: DataFrame) -> DataFrame:
 
 
 LATE_SHIPMENTS_SQL = f"""
-SELECT {_clean_country_sql('c.country')} AS country, year(o.orderDate) AS orderYear,
+SELECT {clean_country_sql('c.country')} AS country, year(o.orderDate) AS orderYear,
        count(*) AS shippedOrders,
        count(*) FILTER (WHERE o.shippedDate > o.requiredDate) AS lateOrders,
        avg(CASE WHEN o.shippedDate > o.requiredDate THEN date_diff('day', o.requiredDate, o.shippedDate) END)
@@ -111,13 +85,13 @@ def line_country_orders_wide(products: DataFrame, order_details: DataFrame,
     column per cleaned customer country ('UNKNOWN' for a missing country), 0 where no order.
 
     Cells of the long table are added up per cleaned country, which is exact because every
-    order has exactly one customer country. The column list is the set of distinct cleaned
-    countries, which Spark works out with one small aggregation before the pivot."""
+    order has exactly one customer country. The columns are read first, so Spark's limit on the
+    values it looks up for a pivot does not apply."""
     long = line_country_orders(products, order_details, order_headers, customers)
     cleaned = long.select("productLine",
                           F.coalesce(clean_country("country"), F.lit(UNKNOWN_COUNTRY)).alias("country"),
                           "NbOrders")
-    wide = cleaned.groupBy("productLine").pivot("country").agg(F.sum("NbOrders"))
-    counts = [c for c in wide.columns if c != "productLine"]
-    return wide.select("productLine", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]) \
+    countries = [r["country"] for r in cleaned.select("country").distinct().orderBy("country").collect()]
+    wide = cleaned.groupBy("productLine").pivot("country", countries).agg(F.sum("NbOrders"))
+    return wide.select("productLine", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(c) for c in countries]) \
         .orderBy("productLine")

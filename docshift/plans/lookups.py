@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docshift.functions import line_value, total
-from docshift.operators import lookup_by_keys, natural_join, unwind, unwind_items
+from docshift.functions import array_size, differs, line_value, total
+from docshift.operators import embed_one, lookup, lookup_by_keys, natural_join, unwind, unwind_items
 from docshift.operators.skew import salted_join
 
 
@@ -182,7 +182,7 @@ def enriched_lines(order_details: DataFrame, order_headers: DataFrame, customers
               .join(customers.select("customerNumber", "customerName", "country"), "customerNumber", "left"))
     lines = order_details.join(orders, "orderNumber", "inner")
     with_products = salted_join(lines, products.select("productCode", "productLine", "buyPrice"),
-                                "productCode", "left")
+                                "productCode", "left", counted=order_details)
     return with_products.select(
         "orderNumber", "orderLineNumber", "orderDate", "status", "customerNumber", "customerName",
         "country", "productCode", "productLine", "quantityOrdered", "priceEach", "buyPrice",
@@ -258,3 +258,19 @@ EMPLOYEE_OFFICE_FIELDS_SQL = """
 SELECT e.employeeNumber, f.city AS officeCity, f.country AS officeCountry
 FROM employees e LEFT JOIN offices f ON f.officeCode = e.officeCode
 """
+
+
+def employee_customers_abroad(employees: DataFrame, offices: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every employee with the country of its office, the number of its customers, and the list of
+    those outside that country, by customerNumber.
+
+    Countries compare exactly and a missing one differs from every office's; an employee without an
+    office has all its customers listed. The list of all customers is looked up first and then
+    filtered in place by the country beside it."""
+    staff = embed_one(employees.select("employeeNumber", "officeCode"), offices, "officeCode", "office")
+    clients = lookup(staff.select("employeeNumber", F.col("office.country").alias("officeCountry")), customers.select("salesRepEmployeeNumber", "customerNumber", "customerName", "country"),
+                     "employeeNumber", "salesRepEmployeeNumber", "customers")
+    abroad = F.filter("customers", lambda c: F.col("officeCountry").isNull() | differs(c["country"], "officeCountry"))
+    listed = F.transform(abroad, lambda c: F.struct(*[c[n].alias(n) for n in ("customerNumber", "customerName", "country")]))
+    return clients.select("employeeNumber", "officeCountry", array_size("customers").alias("numberOfCustomers"),
+                          listed.alias("customersAbroad"))

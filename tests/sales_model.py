@@ -1,4 +1,4 @@
-"""The twenty sales reports in plain Python, as loops over small tables, to compare Spark's results with.
+"""The sales reports in plain Python, as loops over small tables, to compare Spark's results with.
 
 Money is counted in whole cents. Every report returns its column names and its rows, in order where it has one.
 """
@@ -6,9 +6,9 @@ Money is counted in whole cents. Every report returns its column names and its r
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import product
+from itertools import combinations, product
 
 import pyarrow.parquet as pq
 
@@ -233,3 +233,94 @@ class SalesModel:
 
     def unwound_overpayers_doc(self):
         return ["customerNumber", "customerName", "totalPaid", "totalPurchased"], self._overpayers(True)
+
+    def _value(self, orders: list[dict]) -> int:
+        return sum(d["quantityOrdered"] * _cents(d["priceEach"]) for o in orders for d in self.lines_of[o["orderNumber"]])
+
+    def employee_order_value(self):
+        rows = []
+        for e in self.tables["employees"]:
+            clients = self.clients_of[e["employeeNumber"]]
+            orders = [o for c in clients for o in self.orders_of[c["customerNumber"]]]
+            rows.append((e["employeeNumber"], e["firstName"], e["lastName"], len(clients), len(orders), _money(self._value(orders))))
+        return ["employeeNumber", "firstName", "lastName", "NbCustomers", "NbOrders", "orderValue"], rows
+
+    def office_order_value(self):
+        rows = []
+        for *office, clients, count, _, abroad in self.office_sales()[1]:
+            staff = self._clients_of_staff(self.staff_of[office[0]])
+            value = self._value([o for c in staff for o in self.orders_of[c["customerNumber"]]])
+            rows.append((*office, clients, count, _money(value), abroad))
+        return ["officeCode", "city", "country", "NbCustomers", "NbOrders", "orderValue", "customersFromDifferentCountry"], rows
+
+    def order_settlement(self):
+        dated = defaultdict(list)
+        for p in self.tables["payments"]:
+            dated[p["customerNumber"]].append((p["paymentDate"], _cents(p["amount"])))
+        rows = []
+        for number, orders in self.orders_of.items():
+            earlier, sums = 0, []
+            for day in sorted({d for d, _ in dated[number]}):
+                sums.append((day, sum(amount for d, amount in dated[number] if d <= day)))
+            for o in sorted(orders, key=lambda o: (o["orderDate"], o["orderNumber"])):
+                value = self._value([o])
+                paid = min(max(sum(self.amounts_of[number]) - earlier, 0), value)
+                settled = [day for day, upto in sums if upto >= earlier + value] if value and paid == value else []
+                rows.append((o["orderNumber"], number, o["orderDate"], _money(value), _money(paid), _money(value - paid), min(settled, default=None)))
+                earlier += value
+        return ["orderNumber", "customerNumber", "orderDate", "orderValue", "paidAmount", "openAmount", "settledOn"], rows
+
+    def customers_over_credit_limit(self):
+        rows = []
+        for number, c in self.customer.items():
+            balance = self._value(self.orders_of[number]) - sum(self.amounts_of[number])
+            if c["creditLimit"] is not None and balance > _cents(c["creditLimit"]):
+                rows.append((number, c["customerName"], c["creditLimit"], _money(balance)))
+        return ["customerNumber", "customerName", "creditLimit", "balance"], rows
+
+    def products_bought_together(self):
+        together, sold = defaultdict(Counter), Counter()
+        for number in self.order:
+            codes = {d["productCode"] for d in self.lines_of[number]}
+            sold.update(codes)
+            for a, b in combinations(codes, 2):
+                together[a][b] += 1
+                together[b][a] += 1
+        rows = []
+        for code, others in together.items():
+            best = sorted(others.items(), key=lambda x: (-x[1], x[0]))[:5]
+            rows += [(code, i, other, n, n / sold[code]) for i, (other, n) in enumerate(best, 1)]
+        return ["productCode", "rank", "otherProductCode", "ordersTogether", "share"], rows
+
+    def product_line_sheets(self):
+        cells = defaultdict(lambda: defaultdict(lambda: [set(), 0]))
+        for p in self.tables["products"]:
+            for d in self.sales_of[p["productCode"]]:
+                buyer = self.customer.get(self.order.get(d["orderNumber"], {}).get("customerNumber"))
+                if buyer:
+                    for part in ((0, "All"), (1, buyer["country"] is not None, buyer["country"])):
+                        cell = cells[p["productLine"]][part]
+                        cell[0].add(d["orderNumber"])
+                        cell[1] += d["quantityOrdered"] * _cents(d["priceEach"])
+        rows = [(line, [(part[-1], len(orders), _money(value)) for part, (orders, value) in sorted(found.items(), key=lambda x: x[0])])
+                for line, found in cells.items()]
+        return ["productLine", "countries"], rows
+
+    def employee_customers_abroad(self):
+        rows = []
+        for e in self.tables["employees"]:
+            office = self.office.get(e["officeCode"])
+            clients = sorted(self.clients_of[e["employeeNumber"]], key=lambda c: c["customerNumber"])
+            abroad = [(c["customerNumber"], c["customerName"], c["country"]) for c in clients if not office or c["country"] != office["country"]]
+            rows.append((e["employeeNumber"], office and office["country"], len(clients), abroad))
+        return ["employeeNumber", "officeCountry", "numberOfCustomers", "customersAbroad"], rows
+
+    def country_spellings(self):
+        counts = [Counter(r["country"] for r in self.tables[name] if r["country"] is not None) for name in ("customers", "offices")]
+        return ["spelling", "country", "customerRows", "officeRows"], [
+            (s, clean_country(s), counts[0][s], counts[1][s]) for s in counts[0] | counts[1]]
+
+
+def clean_country(spelling: str) -> str:
+    name = spelling.replace(".", "").strip().upper()
+    return {"DEUTSCHLAND": "GERMANY", "ESPAÑA": "SPAIN"}.get(name, name)

@@ -3,6 +3,7 @@
 import pytest
 
 from docshift import jobs
+from docshift.plans import assortment, balances, cleaning, restoration
 from docshift.plans import corrected as cor
 from docshift.plans import documents as doc
 from docshift.plans import extras
@@ -15,8 +16,6 @@ from tests.conftest import data_dir
 from tests.sales_model import SalesModel
 
 CASES = [
-    (jobs.employee_order_value, cor.EMPLOYEE_ORDER_VALUE_SQL, False),
-    (jobs.office_order_value, cor.OFFICE_ORDER_VALUE_SQL, False),
     (jobs.country_true_totals, cor.COUNTRY_TRUE_TOTALS_SQL, True),
     (jobs.real_overpayers, cor.REAL_OVERPAYERS_SQL, True),
     (jobs.allocated_line_payments, cor.ALLOCATED_LINE_PAYMENTS_SQL, True),
@@ -42,6 +41,11 @@ CASES = [
     (jobs.build_employees_collection, mig.EMPLOYEES_COLLECTION_SQL, False),
     (jobs.read_orders_collection_json, mig.ORDERS_COLLECTION_SQL, False),
     (jobs.clean_country_totals, extras.CLEAN_COUNTRY_TOTALS_SQL, True),
+    (jobs.country_spellings, cleaning.COUNTRY_SPELLINGS_SQL, False),
+    (jobs.customers_over_credit_limit, balances.CUSTOMERS_OVER_CREDIT_LIMIT_SQL, False),
+    (jobs.products_bought_together, assortment.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    (jobs.product_line_sheets, assortment.PRODUCT_LINE_SHEETS_SQL, False),
+    (jobs.tables_from_collections, restoration.ROWS_RESTORED_SQL, False),
 ]
 
 
@@ -100,17 +104,19 @@ def test_order_document_totals_match_sql(spark, sf001):
 
 
 def test_country_spellings_fold_together(spark):
-    from docshift.plans.extras import clean_country
+    from docshift.plans.cleaning import clean_country
     # Made-up spellings of the same countries.
-    df = spark.createDataFrame([("USA",), ("usa",), (" USA",), ("U.S.A.",), ("United  States",), ("España",),
-                                ("spain ",), ("Deutschland",), (None,)], "c string")
-    assert [r[0] for r in df.select(clean_country("c")).collect()] == [
-        "USA", "USA", "USA", "USA", "USA", "SPAIN", "SPAIN", "GERMANY", None]
+    df = spark.createDataFrame([("USA",), ("usa",), (" USA",), ("U.S.A.",), ("\tU. S.A ",), ("España",),
+                                ("spain ",), ("Deutschland",), ("",), (None,)], "c string")
+    names = ["USA", "USA", "USA", "USA", "U SA", "SPAIN", "SPAIN", "GERMANY", "", None]
+    assert [r[0] for r in df.select(clean_country("c")).collect()] == names
+    assert [r[0] for r in df.select(clean_country(clean_country("c"))).collect()] == names
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_wide_contingency_table_matches_long_form(spark, scale):
-    from docshift.plans.extras import UNKNOWN_COUNTRY, clean_country
+    from docshift.plans.cleaning import clean_country
+    from docshift.plans.extras import UNKNOWN_COUNTRY
     source = data_dir(scale)
     long = jobs.line_country_orders(spark, source).select(
         "productLine", clean_country("country").alias("country"), "NbOrders").collect()

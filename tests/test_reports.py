@@ -1,4 +1,4 @@
-"""The twenty sales reports against plain Python loops over the same files, on the regular and the dirty copy of the
+"""The sales reports against plain Python loops over the same files, on the regular and the dirty copy of the
 tables, and the per-customer figures against SQL."""
 
 from functools import lru_cache
@@ -11,7 +11,11 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.conftest import data_dir
 from tests.sales_model import SalesModel
 
-UNORDERED = ("customers_without_orders", "employee_sales", "office_sales", "product_sales", "loss_sales", "loss_sales_doc")
+UNORDERED = (
+    "customers_without_orders", "employee_sales", "office_sales", "product_sales", "loss_sales", "loss_sales_doc",
+    "employee_order_value", "office_order_value", "order_settlement", "customers_over_credit_limit", "products_bought_together",
+    "product_line_sheets", "employee_customers_abroad", "country_spellings",
+)
 ORDERED = (
     "country_sales", "line_country_orders", "line_country_payments", "top_margin_products", "fanout_overpayers",
     "customers_without_orders_doc", "employee_sales_doc", "office_sales_doc", "product_sales_doc", "country_sales_doc",
