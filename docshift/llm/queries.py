@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docshift.llm.alignment import align, weigh_links
 from docshift.llm.decontamination import benchmark_matches
+from docshift.llm.encoding import decode, encode
 from docshift.llm.extraction import extract_text
 from docshift.llm.language import identify_language, train_language
 from docshift.llm.mixing import draw_mix
@@ -92,6 +94,22 @@ def secrets_found(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids, and of the bytes that decoding them gives."""
+    found = decode(encode(_table(spark, sf_dir, "documents")))
+    written = F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary")
+    return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
+                        F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary line up in every document, and how common their links are."""
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    found = align(_table(spark, sf_dir, "documents")).withColumn("groups_sha256", digest).drop("groups")
+    return weigh_links(found).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely every document is toxic; one fifth of the documents is held out from learning."""
     docs = _table(spark, sf_dir, "documents")
