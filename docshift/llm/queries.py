@@ -12,6 +12,7 @@ from docshift.llm.extraction import extract_text
 from docshift.llm.language import identify_language, train_language
 from docshift.llm.mixing import draw_mix
 from docshift.llm.modelling import score_texts
+from docshift.llm.negatives import hard_negatives
 from docshift.llm.neighbours import nearest
 from docshift.llm.quality import score_quality, train_quality
 from docshift.llm.secrets import KINDS, secret_spans
@@ -49,6 +50,14 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def mined_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Every seventh vector gets the next label first, so that near vectors of
+    another label exist."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
 def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log10 probability of every document; one tenth of the documents is held out from learning."""
     held_out = is_held_out(F.col("doc_id"), 10)
