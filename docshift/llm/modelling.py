@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -19,9 +20,8 @@ from pyspark.sql import functions as F
 from docshift.llm.recurrent import backward, forward
 from docshift.llm.texts import map_texts, settled, spaced_words
 
-_UNITS, _WINDOW = 24, 64
+_UNITS, _WINDOW = 24, 128
 _END = b""
-_AT_ONCE = 600_000  # tokens that a task learns from together
 _PIECE = 1 << 13  # weights sent in one row
 
 
@@ -45,8 +45,10 @@ class LanguageModel:
 
     def encode(self, words: list[bytes]) -> np.ndarray:
         """Ids of a text's words; others get one id in ASCII and one beyond."""
-        size = len(self.ids)
-        return np.array([self.ids.get(w, size + (not w.isascii())) for w in words], dtype=np.int64)
+        found = np.fromiter(map(self.ids.get, words, repeat(-1)), np.int64, len(words))
+        others = np.flatnonzero(found < 0)
+        found[others] = [len(self.ids) + (not words[i].isascii()) for i in others]
+        return found
 
     def _step(self, i: int, rows: np.ndarray | slice, slope: np.ndarray, rate: float) -> None:
         """Move some rows of a weight table down their slope, the less the more they have moved (Adagrad)."""
@@ -148,39 +150,30 @@ def new_model(words: list[bytes], counts: np.ndarray, others: int, seed: int = 0
     return LanguageModel({w: i for i, w in enumerate(words)}, bounds, values, [np.full(s[0], 0.1, np.float32) for s in shapes])
 
 
-def train_model(texts: DataFrame, model: LanguageModel, total: int, rounds: int = 3, rate: float = 0.1) -> LanguageModel:
-    """Learn from every row of `texts` (text: binary), `total` tokens, in the tasks that read them.
+def train_model(
+    texts: DataFrame, model: LanguageModel, total: int, rounds: int = 3, rate: float = 0.1, portion: int = 2_000_000
+) -> LanguageModel:
+    """Learn from every row of `texts` (text: binary), `total` tokens, in parallel.
 
-    Each round takes another part of the rows. Every task learns from its own, starting from the same weights; the
-    next round starts from their mean, weighted by tokens. Small corpora are read several times.
+    The rows are dealt out to learners with about `portion` tokens each, so that neither the files nor the number of
+    machines change what a learner sees. Each round takes another part of the learners. All start from the same weights; the
+    next round starts from their mean, weighted by tokens.
     """
-    lanes, times = int(np.clip(total // 10_000, 8, 256)), int(np.clip(2_000_000 // max(total, 1), 1, 8))
-    slot = F.pmod(F.monotonically_increasing_id(), F.lit(rounds))
+    learners = rounds * max(1, -(-total // (rounds * portion)))
+    slot = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(learners))
     texts = texts.select("text", slot.alias("slot"))
     for i in range(rounds):
         shared = texts.sparkSession.sparkContext.broadcast(model)
 
-        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, tokens, waiting, size = None, 0, [], 0
-
-            def work() -> None:
-                for _ in range(times):
-                    own.learn(waiting, min(lanes, size), rate)
-
-            for batch in batches:
-                own = own or replace(shared.value, values=[v.copy() for v in shared.value.values], sums=[v.copy() for v in shared.value.sums])
-                for text in batch["text"]:
-                    waiting.append(own.encode([*spaced_words(text or b""), _END]))
-                    size += len(waiting[-1])
-                    if size >= _AT_ONCE:
-                        work()
-                        tokens, waiting, size = tokens + size, [], 0
-            if size:
-                work()
-            if tokens + size:
-                flat = np.concatenate([v.ravel() for v in (*own.values, *own.sums)])
-                places = range(0, len(flat), _PIECE)
-                yield pd.DataFrame({"place": places, "tokens": tokens + size, "piece": [flat[p : p + _PIECE].tobytes() for p in places]})
+        def learn(group: pd.DataFrame) -> pd.DataFrame:
+            start = shared.value
+            own = replace(start, values=[v.copy() for v in start.values], sums=[v.copy() for v in start.sums])
+            ids = [own.encode([*spaced_words(text or b""), _END]) for text in group["text"]]
+            tokens = sum(map(len, ids))
+            own.learn(ids, min(int(np.clip(tokens // 10_000, 8, 256)), tokens), rate)
+            flat = np.concatenate([v.ravel() for v in (*own.values, *own.sums)])
+            places = range(0, len(flat), _PIECE)
+            return pd.DataFrame({"place": places, "tokens": tokens, "piece": [flat[p : p + _PIECE].tobytes() for p in places]})
 
         def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sums = {}
@@ -191,7 +184,7 @@ def train_model(texts: DataFrame, model: LanguageModel, total: int, rounds: int
             if sums:
                 yield pd.DataFrame({"place": list(sums), "piece": [(held / n).astype(np.float32).tobytes() for n, held in sums.values()]})
 
-        learned = texts.where(F.col("slot") == i).select("text").mapInPandas(learn, "place bigint, tokens bigint, piece binary")
+        learned = texts.where(F.col("slot") % rounds == i).groupBy("slot").applyInPandas(learn, "place bigint, tokens bigint, piece binary")
         pieces = learned.repartition("place").mapInPandas(average, "place bigint, piece binary").toPandas().sort_values("place")
         if len(pieces):
             flat, arrays = np.frombuffer(b"".join(map(bytes, pieces["piece"])), np.float32), [*model.values, *model.sums]
@@ -202,6 +195,14 @@ def train_model(texts: DataFrame, model: LanguageModel, total: int, rounds: int
     return model
 
 
+def most_frequent(counts: DataFrame, size: int) -> pd.DataFrame:
+    """The `size` most frequent words of `counts` (word, n), ties by word. Only those that occur often enough leave
+    their tasks, so what reaches the driver does not grow with the number of tasks."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    enough = sizes["n"][sizes["words"].cumsum() >= size]
+    return counts.where(F.col("n") >= int(enough.max() if len(enough) else 0)).orderBy(F.desc("n"), "word").limit(size).toPandas()
+
+
 def modelled_words(counts: DataFrame, total: int, share: float) -> int:
     """How many of the most frequent words of `counts` (word, n) make up `share` of all tokens."""
     sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
@@ -233,26 +234,30 @@ def score_texts(docs: DataFrame, learn: Column, share: float = 0.8, direct: int
     counts = settled(texts.mapInPandas(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     modelled = modelled_words(counts, total, share)
-    top = counts.orderBy(F.desc("n"), "word").limit(max(direct, modelled)).toPandas()
-    known = dict(zip(map(bytes, top["word"]), top["n"].tolist()))
-    often = np.array(list(known.values())[:modelled], dtype=np.int64)
+    top = most_frequent(counts, max(direct, modelled))
+    known = {bytes(word): i for i, word in enumerate(top["word"])}
+    often = top["n"].to_numpy(dtype=np.int64)[:modelled]
     model = train_model(texts, new_model(list(known)[:modelled], often, total - int(often.sum())), total)
     bottom = np.log10(total + 0.1 * (distinct + 1))
     rest = 1 - (often + 0.1).sum() / 10**bottom
-    shared = spark.sparkContext.broadcast((model, known))
+    logs = np.append(np.log10(top["n"].to_numpy(dtype=np.float64) + 0.1) - bottom, 0.0)  # the last for all other words
+    shared = spark.sparkContext.broadcast((model, known, logs))
 
     def label(batch: list[bytes]) -> dict:
-        model, known = shared.value
+        model, known, logs = shared.value
         rows = [[*spaced_words(t), _END] for t in batch]
-        ids = [model.encode(words) for words in rows]
-        seen = [np.array([known.get(w, 0) for w in words], dtype=np.float64) for words in rows]
-        base = [np.where(n > 0, np.log10(n + 0.1) - bottom, 0.0) for n in seen]
-        other = [i >= modelled for i in ids]
+        words, ends = list(chain.from_iterable(rows)), np.cumsum(list(map(len, rows)))
+        rank = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
+        ids, others, missing = rank.copy(), np.flatnonzero((rank < 0) | (rank >= modelled)), np.flatnonzero(rank < 0)
+        ids[others] = [modelled + (not words[i].isascii()) for i in others]
+        base, starts = logs[rank], ends - list(map(len, rows))
+        apart = np.zeros(len(words))
+        apart[others] = base[others] - np.log10(max(rest, 1e-12))
+        bounds = np.searchsorted(missing, np.append(starts, len(words)))
         return {
-            "n_tokens": [len(words) for words in rows], "n_known": [int((n > 0).sum()) for n in seen],
-            "base_score": [b.sum() for b in base],
-            "score": model.score(ids) + [b[o].sum() - o.sum() * np.log10(max(rest, 1e-12)) for b, o in zip(base, other)],
-            "rare": [[w for w, n in zip(words, c) if n == 0] for words, c in zip(rows, seen)],
+            "n_tokens": ends - starts, "n_known": ends - starts - np.diff(bounds), "base_score": np.add.reduceat(base, starts),
+            "score": model.score(np.split(ids, ends[:-1])) + np.add.reduceat(apart, starts),
+            "rare": [[words[i] for i in missing[a:b]] for a, b in zip(bounds, bounds[1:])],
         }
 
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))

@@ -32,17 +32,20 @@ def backward(
     """Gradients of the input table and the recurrent weights, back through time."""
     units = len(turn)
     given, turned = np.zeros((symbols, 3 * units), np.float32), np.zeros_like(turn)
-    later = np.zeros_like(slopes[0])
+    later, steps = np.zeros_like(slopes[0]), np.empty((*data.T.shape, 3 * units), np.float32)
     for t in range(data.shape[1] - 1, -1, -1):
         state, reset, update, new, kept = trace[t]
         slope = slopes[t] + later
         to_new = slope * update * (1 - new**2)
         to_update = slope * (new - state) * update * (1 - update) * mask[:, t, None]
         to_reset = to_new * kept * reset * (1 - reset)
-        np.add.at(given, data[:, t], np.hstack([to_reset, to_update, to_new]))
+        steps[t, :, :units], steps[t, :, units : 2 * units], steps[t, :, 2 * units :] = to_reset, to_update, to_new
         back = np.hstack([to_reset, to_update, to_new * reset])
         turned += state.T @ back
         later = slope * (1 - update) + back @ turn.T
+    order = np.argsort(data.T, axis=None, kind="stable")
+    found, starts = np.unique(data.T.ravel()[order], return_index=True)
+    given[found] = np.add.reduceat(steps.reshape(-1, 3 * units)[order], starts)
     return given, turned
 
 
