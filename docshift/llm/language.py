@@ -10,7 +10,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docshift.llm.recurrent import Adam, backward, forward
@@ -104,12 +104,10 @@ def fit_language(texts: list[bytes], langs: list[str], units: int = 12, steps: i
 def train_language(docs: DataFrame, per_language: int = 200, folds: int = 5) -> LanguageModel:
     """Learn from `docs` (doc_id, text, lang) outside the held-out fold, on at most `per_language` texts of each."""
     known = docs.where(~is_held_out(F.col("doc_id"), folds) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    texts, langs = [], []
-    for row in known.select("lang").distinct().collect():
-        own = known.where(F.col("lang") == row["lang"]).select("doc_id", "text", F.xxhash64("doc_id").alias("order"))
-        chosen = own.orderBy("order", "doc_id", "text").limit(per_language).toPandas()
-        texts += [t.encode("utf-8", "replace") for t in chosen["text"]]
-        langs += [row["lang"]] * len(chosen)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = known.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    rows = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("lang", "text").toPandas()
+    texts, langs = [t.encode("utf-8", "replace") for t in rows["text"]], rows["lang"].tolist()
     order = sorted(range(len(texts)), key=lambda i: (langs[i], texts[i]))
     return fit_language([texts[i] for i in order], [langs[i] for i in order])
 
