@@ -91,15 +91,21 @@ def draw_mix(
     block = F.pmod(place, F.lit(_BLOCKS)).cast("int")
     extra = (block < F.col("__last")) | ((block == F.col("__last")) & (place <= F.col("__cut")))
     times = F.col("__rounds") + extra.cast("int")
-    draws = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda k: F.when(k < times, F.get("__dealt", k * _BLOCKS + block)))
+    draws = F.transform(F.sequence(F.lit(0), F.lit(1)), lambda k: F.when(k < times, F.get("__dealt", k * _BLOCKS + block)))
     kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "draws")]
     joined = docs.select(*kept).join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("__of")), "left")
     return joined.select(*kept, size.alias("size"), "source_size", "target", F.filter(draws, lambda s: s.isNotNull()).alias("draws"))
 
 
 def mixed(docs: DataFrame, shards: int = 64, seed: int = 0, **options) -> DataFrame:
-    """The mix itself: each row of `docs` once per draw, with `shard`, shuffled inside each shard."""
-    rows = draw_mix(docs, shards=shards, seed=seed, **options)
-    rows = rows.select(*docs.columns, F.posexplode("draws").alias("copy", "shard"))
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    return rows.withColumn("__order", order).repartition(shards, "shard", F.pmod("__order", F.lit(8))).sortWithinPartitions("shard", "__order").drop("__order", "copy")
+    """The mix itself: each row of `docs` once per draw, with `shard` behind its columns, shuffled inside each shard.
+
+    A shard is spread over as many partitions as `spark.sql.shuffle.partitions` allows, so that tasks stay small at any size.
+    All columns of `docs` stay as they are, but for one named `shard`, which is replaced. Null and empty texts may be
+    drawn like any other, and a repeated row is drawn with each of its copies; an empty table gives an empty mix.
+    """
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    rows = draw_mix(rows, shards=shards, seed=seed, **options).select("doc_id", "row", F.posexplode("draws").alias("time", "place"))
+    rows = rows.withColumn("order", F.xxhash64(F.lit(seed + 1), "doc_id", "time"))
+    rows = rows.repartition("place", F.pmod("order", F.lit(4096))).sortWithinPartitions("place", "order")
+    return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "shard"], F.col("place").alias("shard"))
