@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from docshift.operators.bags import LEFT, RIGHT, match_close_rows, match_rows
 from docshift.plans import documents as doc
 from docshift.plans import relational as rel
-from docshift.sources.collections import write_collection
 from docshift.sources.tables import SalesTables
 
 MEAN_TOLERANCE = 1e-9
@@ -46,27 +44,22 @@ def report_pairs(t: SalesTables, c: Mapping[str, DataFrame]) -> dict[int, tuple[
 def compare_forms(pairs: Mapping[int, tuple[DataFrame, DataFrame]], differences: str) -> DataFrame:
     """Per report, the rows of each form and how many of them pair up as equal.
 
-    Rows found in one form only are written to the table at ``differences``: report, form ('sql' or
+    Rows found in one form only are written to a new table at ``differences``, one report after another, which keeps each plan
+    small: report, form ('sql' or
     'doc'), copies, and the row as JSON. The counts are observed by the tasks that write this table,
     after the last shuffle, so every report runs once and a task that is repeated counts once."""
-    counts, found = {}, []
+    summary = []
     for report, (tables, documents) in pairs.items():
         means = [f.name for f in tables.schema.fields if f.dataType.typeName() == "double"]
         rows = match_close_rows(tables, documents, means[0], MEAN_TOLERANCE) if means else match_rows(tables, documents)
-        counts[report] = Observation()
-        left, right = F.col(LEFT), F.col(RIGHT)
-        rows = rows.observe(counts[report], F.sum(left).alias("sqlRows"), F.sum(right).alias("docRows"),
+        seen, left, right = Observation(), F.col(LEFT), F.col(RIGHT)
+        rows = rows.observe(seen, F.sum(left).alias("sqlRows"), F.sum(right).alias("docRows"),
                             F.sum(F.least(left, right)).alias("commonRows"))
         record = F.to_json(F.struct(*tables.columns), {"ignoreNullFields": "false"})
-        found.append(rows.where(left != right).select(
+        rows.where(left != right).select(
             F.lit(report).cast("bigint").alias("report"), F.when(left > right, "sql").otherwise("doc").alias("form"),
-            F.abs(left - right).alias("copies"), record.alias("row")))
-    written = reduce(DataFrame.unionAll, found)
-    write_collection(written, differences)
-
-    summary = []
-    for report, observed in counts.items():
-        sql_rows, doc_rows, common = (observed.get.get(n) or 0 for n in ("sqlRows", "docRows", "commonRows"))
+            F.abs(left - right).alias("copies"), record.alias("row")).write.mode("append").parquet(differences)
+        sql_rows, doc_rows, common = (seen.get.get(n) or 0 for n in ("sqlRows", "docRows", "commonRows"))
         summary.append((report, sql_rows, doc_rows, common, sql_rows - common, doc_rows - common, sql_rows == common == doc_rows))
-    return written.sparkSession.createDataFrame(
+    return tables.sparkSession.createDataFrame(
         summary, "report bigint, sqlRows bigint, docRows bigint, commonRows bigint, onlySql bigint, onlyDoc bigint, same boolean")

@@ -15,7 +15,6 @@ from docshift.plans.cleaning import clean_sales_tables, read_cleaned, read_set_a
 from docshift.plans.migration import ensure_collections
 from docshift.plans.restoration import rows_restored, tables_from_collections
 from docshift.session import scratch_path
-from docshift.sources.collections import read_collection
 from docshift.sources.tables import SalesTables, read_sales_tables
 from tests.conftest import data_dir
 from tests.sales_model import SalesModel, clean_country
@@ -64,7 +63,7 @@ def test_report_forms_differ_where_loops_do(spark, scale):
     pairs = report_pairs(read_sales_tables(spark, source), ensure_collections(spark, source))
     target = scratch_path(spark, "differences")
     rows = {r["report"]: r for r in compare_forms(pairs, target).collect()}
-    written = {(r["report"], r["form"]): r["n"] for r in read_collection(spark, target).groupBy("report", "form").agg(F.sum("copies").alias("n")).collect()}
+    written = {(r["report"], r["form"]): r["n"] for r in spark.read.parquet(target).groupBy("report", "form").agg(F.sum("copies").alias("n")).collect()}
     names = ["customers_without_orders", "employee_sales", "office_sales", "product_sales", "country_sales",
              ("line_country_orders", "car_line_orders_doc"), "line_country_payments", "top_margin_products", "loss_sales",
              ("fanout_overpayers", "unwound_overpayers_doc")]
