@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("head script style noscript template title svg iframe object select".split())
+_UNSEEN = set("head script style noscript template title svg iframe object select textarea".split())
 _IN_HEAD = set("base link meta noscript script style template title".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
@@ -51,9 +51,17 @@ class _Blocks(HTMLParser):
         if self.open and self.open[-1][0] == "head":
             self.open.pop()
 
+    def _end_drawing(self) -> None:
+        """Close a drawing that was left open, as a block that cannot stand in it begins."""
+        names = [tag for tag, _ in self.open]
+        if "svg" in names and "foreignobject" not in names:
+            del self.open[names.index("svg") :]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _IN_HEAD:
             self._end_head()
+        if tag in _ENDS_PARAGRAPH:
+            self._end_drawing()
         if tag in _INLINE:
             if tag == "br":
                 self.parts.append(" ")
@@ -155,7 +163,8 @@ def fit_extractor(pages: Iterable[tuple[str, list[bool]]], epochs: int = 12, rat
 
 
 # Building blocks of the labelled pages: what surrounds an article, and what can stand inside it without belonging
-# to it. TEXT stands for a sentence or more, WORD for a word or two.
+# to it. TEXT stands for a sentence or more, WORD for a word or two, REPLIES for a usual name of reader comments.
+_REPLIES = ("comments", "comment-list", "commentlist", "replies", "responses", "discussion", "disqus_thread", "reader-comments", "respond", "feedback")
 _AROUND = (
     '<nav><ul><li><a href="#">WORD</a></li><li><a href="#">WORD</a></li><li><a href="#">WORD</a></li></ul></nav>',
     '<div class="menu"><a href="#">WORD</a></div>', '<header><p>WORD</p></header>', '<div id="header"><div>TEXT</div></div>',
@@ -163,20 +172,24 @@ _AROUND = (
     '<div class="ad">TEXT</div>', '<div class="advert ads">TEXT</div>', '<div class="promo banner sponsored">TEXT</div>',
     '<div class="cookie notice" role="alert"><p>TEXT</p></div>', '<form><label>WORD</label><p>TEXT</p><button>WORD</button></form>',
     '<div class="newsletter subscribe"><p>TEXT</p></div>', '<section class="comments" id="comments"><h2>WORD</h2><p>TEXT</p><div class="comment"><p>TEXT</p></div></section>',
+    '<ol class="REPLIES"><li><p>TEXT</p></li><li>TEXT</li></ol>', '<div id="REPLIES"><h3>WORD</h3><p>TEXT</p><p>TEXT</p></div>',
+    '<section class="REPLIES"><article><header>WORD</header><p>TEXT</p></article></section>', '<ul class="REPLIES"><li class="comment reply"><div>TEXT</div></li></ul>',
     '<div class="related share social"><a href="#">TEXT</a></div>', '<footer>&copy; WORD. TEXT</footer>', '<div class="footer"><p>TEXT</p></div>',
 )
 _ARTICLES = (
     ("<article>", "</article>"), ("<main><article>", "</article></main>"), ('<div class="content">', "</div>"),
     ('<main class="main">', "</main>"), ('<div id="main"><div class="post entry">', "</div></div>"), ('<section class="article body">', "</section>"),
 )
-_INSIDE = ("<p>TEXT</p>",) * 6 + ("<h2>WORD</h2>", "<ul><li>TEXT</li></ul>", "<blockquote><p>TEXT</p></blockquote>", "<p>WORD</p>", "<pre>TEXT</pre>", "<table><tr><td>WORD</td></tr></table>", "<div>TEXT</div>")
+_INSIDE = ("<p>TEXT</p>",) * 6 + ("<h2>WORD</h2>", "<ul><li>TEXT</li></ul>", "<blockquote><p>TEXT</p></blockquote>", "<p>WORD</p>", "<pre>TEXT</pre>", "<table><tr><td>WORD</td></tr></table>", "<div>TEXT</div>",
+    '<p><a href="#">TEXT</a></p>', '<p><a href="#">WORD</a></p>', '<ul><li><a href="#">TEXT</a></li></ul>')
 
 
-def labelled_pages(count: int = 400, seed: int = 0) -> list[tuple[str, list[bool]]]:
+def labelled_pages(count: int = 600, seed: int = 0) -> list[tuple[str, list[bool]]]:
     """Pages put together from the parts above, with the label of each leaf block."""
     random, pages = np.random.default_rng(seed), []
 
     def filled(part: str) -> str:
+        part = part.replace("REPLIES", str(random.choice(_REPLIES)))
         part = re.sub("TEXT", lambda _: " ".join(["word"] * int(random.geometric(0.03))) + ".", part)
         return re.sub("WORD", lambda _: "word" * int(random.integers(1, 4)), part)
 
