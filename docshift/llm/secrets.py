@@ -17,23 +17,26 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+_CAPITAL = re.compile(r"(?<![A-Z])[A-Z](?=[a-z]{2})")  # the first letter of a capitalised word
 
 # Encodings by the characters they use: the pattern of a whole string, and the number of symbols.
 _ENCODINGS = (
-    (re.compile(r"[0-9]+"), 10), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16), (re.compile(r"[A-Z2-7]+"), 32),
-    (re.compile(r"[0-9a-z]+|[0-9A-Z]+"), 36), (re.compile(r"[0-9A-Za-z]+"), 62), (re.compile(r".+"), 64),
+    (re.compile(r"[0-9]+"), 10), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16), (re.compile(r"[a-z]+|[A-Z]+"), 26),
+    (re.compile(r"[A-Z2-7]+"), 32), (re.compile(r"[0-9a-z]+|[0-9A-Z]+"), 36), (re.compile(r"[A-Za-z]+"), 52),
+    (re.compile(r"[0-9A-Za-z]+"), 62), (re.compile(r".+"), 64),
 )
 _REPEAT = 0.066  # chance that two letters of ordinary prose are equal
-_SWITCH = 0.12  # chance that ordinary names and paths change between lower case, upper case, digits and signs
+_SWITCH = 0.12  # chance that the parts of ordinary names and paths change between lower case, upper case and digits
 
 
 def _poisson_below(count: int, mean: float) -> float:
-    """Chance of `count` or fewer events."""
-    term = total = math.exp(-mean)
-    for i in range(1, count + 1):
-        term *= mean / i
+    """Chance of `count` or fewer events, added up from `count` downwards so that large means do not underflow."""
+    left, term, total = count, 1.0, 1.0
+    while left and term > 1e-9 * total:
+        term *= left / mean
         total += term
-    return min(total, 1.0)
+        left -= 1
+    return min(total * math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)), 1.0)
 
 
 def _normal_above(z: float) -> float:
@@ -44,7 +47,8 @@ def randomness(token: str) -> float:
     """The chance that ordinary text looks as random as `token`; 1 if the token is no random string either.
 
     The symbols of the encoding should be equally frequent (chi-squared), their classes should change as often as
-    by chance (runs), and neighbours should not correlate. Chi-squared grows with the number of equal pairs, which
+    by chance (runs), and neighbours should not correlate. Names and links put signs between their parts and capitals
+    at the start of words, so neither counts as a change of class. Chi-squared grows with the number of equal pairs, which
     is what is counted here, as the usual approximation fails on short strings.
     """
     n = len(token)
@@ -53,12 +57,13 @@ def randomness(token: str) -> float:
     equal, pairs = sum(c * (c - 1) // 2 for c in counts), n * (n - 1) / 2
     if _normal_above((equal - 0.5 - pairs / size) / math.sqrt(pairs / size)) < 1e-4:
         return 1.0
-    uneven = _poisson_below(equal, pairs * max(_REPEAT, 1.2 / size)) if pairs * _REPEAT < 700 else 0.0
+    uneven = _poisson_below(equal, pairs * max(_REPEAT, 1.2 / size))
 
-    kinds = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in token]
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    spread = math.sqrt((n - 1) * _SWITCH * (1 - _SWITCH))
-    steady = _normal_above((changes - 0.5 - (n - 1) * _SWITCH) / spread)
+    words = _CAPITAL.sub(lambda m: m.group().lower(), token)
+    kinds = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in words]
+    steps = [a != b for a, b in zip(kinds, kinds[1:]) if "-" not in (a, b)]
+    spread = math.sqrt(len(steps) * _SWITCH * (1 - _SWITCH))
+    steady = _normal_above((sum(steps) - 0.5 - len(steps) * _SWITCH) / spread) if steps else 1.0
 
     values = [ord(c) for c in token]
     mean = sum(values) / n
