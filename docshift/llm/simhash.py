@@ -142,15 +142,10 @@ def _link_buckets(distance: int):
     return link
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, sample: int = 4000) -> DataFrame:
-    """Per row of `docs` (doc_id, text): `fingerprint` (16 hex digits) and `component_id`.
-
-    Fingerprints link at `distance` or fewer differing bits; the component id is the smallest doc_id that links
-    reach. Equal fingerprints are one node, so that thousands of copies cost no more than two. Null and empty texts
-    have fingerprint zero and link like any other; a component without any doc_id has a null id; repeated rows are
-    all returned; an empty table gives an empty one. Other columns are ignored.
-    """
-    marked = settled(map_texts(docs, lambda texts: {"print": [fingerprint(t, shingle) for t in texts]}, "print bigint"))
+def _groups(docs: DataFrame, keep: tuple[str, ...], shingle: int, distance: int, sample: int) -> DataFrame:
+    """The `keep` columns of every row of `docs`, its `print`, its group's `root`, one of the group's fingerprints, and
+    `component_id`, the group's smallest doc_id."""
+    marked = settled(map_texts(docs, lambda texts: {"print": [fingerprint(t, shingle) for t in texts]}, "print bigint", keep))
     nodes = settled(marked.groupBy("print").agg(F.min("doc_id").alias("first")))
     rows = nodes.count()
     seen = nodes.select("print").orderBy(F.xxhash64("print"), "print").limit(sample).toPandas()["print"]
@@ -165,21 +160,33 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, sample
         "print", "first", F.coalesce("root", "print").alias("root")
     ))
     firsts = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    placed = settled(placed.join(firsts, "root").select("print", "component_id"))
-    return marked.join(placed, "print").select(
+    placed = settled(placed.join(firsts, "root").select("print", "root", "component_id"))
+    return marked.join(placed, "print")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, sample: int = 4000) -> DataFrame:
+    """Per row of `docs` (doc_id, text): `fingerprint` (16 hex digits) and `component_id`.
+
+    Fingerprints link at `distance` or fewer differing bits; the component id is the smallest doc_id that links
+    reach. Equal fingerprints are one node, so that thousands of copies cost no more than two. Null and empty texts
+    have fingerprint zero and link like any other; a component without any doc_id has a null id; repeated rows are
+    all returned; an empty table gives an empty one. Other columns are ignored.
+    """
+    return _groups(docs, ("doc_id",), shingle, distance, sample).select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
-def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, sample: int = 4000) -> DataFrame:
     """One row of `docs` for each group of near duplicates, the one with the smallest doc_id, all columns kept.
 
-    Rows without a doc_id take part under a key made from their text, above all real ids. Rows that repeat a doc_id
-    count as one document when they fall into one group.
+    Rows without a doc_id take part under a key made from their text, above all real ids. Different texts under one
+    doc_id are told apart by a hash of the text, so each of their groups keeps a row. An empty table stays empty.
     """
     key = F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
-    keyed = docs.select(key.alias("doc_id"), "text")
-    groups = near_duplicates(keyed, shingle, distance)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    rows = docs.withColumn("__key", key).join(kept, F.col("__key") == F.col("__kept"), "left_semi")
-    return rows.dropDuplicates(["__key"]).select(*docs.columns)
+    keyed = docs.select(key.alias("doc_id"), F.xxhash64("text").alias("copy"), "text")
+    first = _groups(keyed, ("doc_id", "copy"), shingle, distance, sample).where("doc_id = component_id")
+    kept = first.groupBy("root", F.col("doc_id").alias("__kept")).agg(F.min("copy").alias("__kept_copy"))
+    rows = docs.withColumns({"__key": key, "__copy": F.xxhash64("text")})
+    chosen = (F.col("__key") == F.col("__kept")) & (F.col("__copy") == F.col("__kept_copy"))
+    return rows.join(kept, chosen, "left_semi").dropDuplicates(["__key", "__copy"]).select(*docs.columns)
