@@ -8,6 +8,8 @@ source files.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docshift.model import ORDERS_COLLECTION, SOURCE_SCHEMAS
@@ -29,11 +31,16 @@ from docshift.plans.migration import (
     orders_collection,
     write_collections,
 )
+from docshift.plans.profiles import column_profiles
+from docshift.plans.trends import customer_retention, monthly_sales
 from docshift.session import scratch_path
 from docshift.sources.collections import read_collection, read_json_documents, write_collection
 from docshift.sources.tables import read_query, read_sales_tables, read_table
 
 
+_log = logging.getLogger(__name__)
+
+
 def _written(spark: SparkSession, df: DataFrame, purpose: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as a committed table in a new folder under the shared folder and return it
     read back, so the result is durable and its lineage starts at the written files."""
@@ -301,7 +308,10 @@ def orders_collection_json(spark: SparkSession, source_dir: str) -> tuple[DataFr
 
 
 def read_orders_collection_json(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orders_collection_json(spark, source_dir)[0]
+    """The documents that parse; the number of those that do not is logged."""
+    documents, rejected = orders_collection_json(spark, source_dir)
+    _log.info("%d order documents do not parse", rejected.count())
+    return documents
 
 
 def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -376,6 +386,16 @@ def line_country_orders_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     return extras.line_country_orders_wide(t.products, t.order_details, t.order_headers, t.customers)
 
 
+def monthly_line_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return monthly_sales(t.products, t.order_headers, t.order_details)
+
+
+def returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return customer_retention(t.order_headers, t.order_details)
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     t = read_sales_tables(spark, source_dir)
     return assortment.products_bought_together(t.order_headers, t.order_details)
@@ -409,6 +429,11 @@ def customers_over_credit_limit(spark: SparkSession, source_dir: str) -> DataFra
 
 # Cleaning the sources, and the way back ------------------------------------------------------
 
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps, distinct values, range and most frequent value of every column of the source tables."""
+    return column_profiles(read_sales_tables(spark, source_dir).as_dict())
+
+
 def country_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     t = read_sales_tables(spark, source_dir)
     return cleaning.country_spellings(t.customers, t.offices)
