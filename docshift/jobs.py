@@ -22,6 +22,7 @@ from docshift.plans import hierarchy as hier
 from docshift.plans import lookups as lk
 from docshift.plans import quality as qa
 from docshift.plans import relational as rel
+from docshift.plans.demand import demand_forecast
 from docshift.plans.figures import customer_aggregates
 from docshift.plans.incremental import merge_orders_collection
 from docshift.plans.migration import (
@@ -391,6 +392,11 @@ def monthly_line_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_sales(t.products, t.order_headers, t.order_details)
 
 
+def product_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_sales_tables(spark, source_dir)
+    return demand_forecast(t.products, t.order_headers, t.order_details)
+
+
 def returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     t = read_sales_tables(spark, source_dir)
     return customer_retention(t.order_headers, t.order_details)
