@@ -1,21 +1,29 @@
 """Approximate-count versions of the product and contingency reports, for order histories too
 large for exact distinct counts.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``): each task builds a
-fixed-size sketch per group and only sketches are shuffled and merged, so a hot product or
-country costs no more than any other and no per-value deduplication shuffle is needed. The
-relative standard error is 1%, so estimates land well within 5% of the exact count; an empty
-group estimates 0. Sums stay exact.
+Distinct counts use HyperLogLog sketches: each task builds a sketch per group and only sketches
+are shuffled and merged, so a hot product or country costs no more than any other and no
+per-value deduplication shuffle is needed. The relative standard error is at most 1%, so estimates
+land well within 5% of the exact count; an empty group estimates 0. Sums stay exact.
+
+Countries and product lines are few and take fixed-size sketches (``approx_count_distinct``).
+Products are many and most of them sell little, so theirs (``hll_sketch_agg``) start as a short list
+of hashes and reach full size only for products with thousands of orders or customers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshift.plans.relational import lines_with_orders
 
 RELATIVE_ERROR = 0.01
+SKETCH_BITS = 14  # 2^14 registers: a relative standard error of 0.8%
+
+
+def _estimated_distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS))
 
 
 def product_sales_approx(products: DataFrame, order_details: DataFrame,
@@ -25,9 +33,9 @@ def product_sales_approx(products: DataFrame, order_details: DataFrame,
     lines = lines_with_orders(order_details.select("orderNumber", "productCode", "quantityOrdered"),
                               order_headers)
     per_product = (lines.groupBy("productCode")
-                   .agg(F.approx_count_distinct("matchedOrder", RELATIVE_ERROR).alias("NbOrder"),
+                   .agg(_estimated_distinct("matchedOrder").alias("NbOrder"),
                         F.sum("quantityOrdered").alias("TtQuantity"),
-                        F.approx_count_distinct("customerNumber", RELATIVE_ERROR).alias("NbDistinctCustomers")))
+                        _estimated_distinct("customerNumber").alias("NbDistinctCustomers")))
     return (products.select("productCode", "productName")
             .join(per_product, "productCode", "left")
             .select("productCode", "productName",

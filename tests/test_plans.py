@@ -8,6 +8,7 @@ import io
 import pytest
 
 from docshift import jobs
+from docshift.plans.approximate import product_sales_approx
 
 BATCH_JOBS = [
     jobs.customers_without_orders, jobs.employee_sales, jobs.office_sales, jobs.product_sales,
@@ -61,3 +62,13 @@ def test_document_folds_read_only_the_fields_they_sum(spark, sf001):
     assert "quantityOrdered" in orders_scan and "priceEach" in orders_scan and "amount" in orders_scan
     for unused in ("productCode", "orderLineNumber", "checkNumber", "paymentDate"):
         assert unused not in orders_scan, unused
+
+
+def test_estimates_per_product_keep_no_full_size_sketch_for_each(spark):
+    """Fixed-size sketches keep their registers as columns of every group, over 10 KB for a product with one order."""
+    products = spark.createDataFrame([("a", "A"), ("b", "B")], "productCode string, productName string")
+    lines = spark.createDataFrame([(1, "a", 2), (2, "a", 3), (9, "a", 1)], "orderNumber long, productCode string, quantityOrdered long")
+    orders = spark.createDataFrame([(1, 7), (2, 7)], "orderNumber long, customerNumber long")
+    report = product_sales_approx(products, lines, orders)
+    assert "MS[0]" not in plan_text(report)
+    assert sorted(map(tuple, report.collect())) == [("a", "A", 2, 6, 1), ("b", "B", 0, None, 0)]
