@@ -3,8 +3,8 @@ collections against their sources.
 
 Every check is an aggregate that yields one row, and all of a report's checks are unioned into
 one plan, so a whole report is one Spark job whose table scans and shuffles run in parallel.
-Bag comparisons group both sides by every column and compare the counts, which is exact and
-needs one shuffle per side.
+Bag comparisons group both sides together by every column and compare the counts, which is exact
+and shuffles each row once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docshift.functions import array_size
+from docshift.operators import unwind_items
+from docshift.operators.bags import LEFT, RIGHT, match_rows
 from docshift.sources.tables import SalesTables
 
 KEY_COLUMNS = (
@@ -87,16 +89,15 @@ def _metric(check: str, kind: str, value: F.Column, df: DataFrame) -> DataFrame:
         F.lit(check).alias("check"), F.lit(kind).alias("kind"), "value")
 
 
-def _bag_differences(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Number of distinct rows whose multiplicity differs between two bags with the same
-    columns (0 when the bags are equal)."""
-    cols = left.columns
-    a = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("__a"))
-    b = right.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__b"))
-    cond = [a[c].eqNullSafe(b[c]) for c in cols]
-    joined = a.join(b, cond, "full_outer")
-    return joined.agg(F.count(F.when(~F.coalesce(joined["__a"], F.lit(0)).eqNullSafe(F.coalesce(joined["__b"], F.lit(0))),
-                                     F.lit(1))).alias("value"))
+def _line_differences(order_details: DataFrame, orders: DataFrame, order_keys: DataFrame) -> list[DataFrame]:
+    """Two counts that are both 0 when the embedded lines are exactly the lines of existing orders: distinct
+    lines of such orders that occur more often on one side, and documents with lines whose order no source row names.
+
+    Only lines that differ look up their order, so the lines of missing orders cost no second shuffle of all lines."""
+    unnested = unwind_items(orders, "orderDetails", ["orderNumber"]).select(*order_details.columns)
+    differing = match_rows(order_details, unnested).where(F.col(LEFT) != F.col(RIGHT))
+    strays = orders.where(F.size("orderDetails") > 0).select("orderNumber")
+    return [differing.join(order_keys, "orderNumber", "left_semi"), strays.join(order_keys, "orderNumber", "left_anti")]
 
 
 def collection_checks(tables: SalesTables, collections: dict[str, DataFrame]) -> DataFrame:
@@ -116,14 +117,13 @@ def collection_checks(tables: SalesTables, collections: dict[str, DataFrame]) ->
         _metric("customers_count", "actual", one, collections["customers"]),
     ]
     order_keys = tables.order_headers.select("orderNumber").where(F.col("orderNumber").isNotNull()).distinct()
-    kept_lines = tables.order_details.join(order_keys, "orderNumber", "left_semi")
-    unnested = orders.select("orderNumber", F.explode("orderDetails").alias("item")).select(
-        "orderNumber", *[F.col("item")[c].alias(c) for c in tables.order_details.columns if c != "orderNumber"])
+    lines_per_order = tables.order_details.groupBy("orderNumber").agg(F.count(F.lit(1)).alias("n"))
+    kept_lines = lines_per_order.join(order_keys, "orderNumber", "left_semi")
     metrics += [
-        _metric("lines_bag", "expected", one, kept_lines),
+        _metric("lines_bag", "expected", F.sum("n"), kept_lines),
         _metric("lines_bag", "actual", F.sum(array_size("orderDetails", "productCode")), orders),
-        _bag_differences(kept_lines, unnested.select(*kept_lines.columns)).select(
-            F.lit("lines_bag").alias("check"), F.lit("differences").alias("kind"), F.col("value").cast("bigint")),
+        *[_metric("lines_bag", "differences", one, rows)
+          for rows in _line_differences(tables.order_details, orders, order_keys)],
     ]
     orders_per_customer = tables.order_headers.groupBy("customerNumber").agg(F.count(F.lit(1)).alias("o"))
     payments_per_customer = tables.payments.groupBy("customerNumber").agg(F.count(F.lit(1)).alias("p"))
