@@ -300,11 +300,13 @@ def build_employees_collection(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def orders_collection_json(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the orders collection as JSON Lines and read it back with its declared schema;
-    returns the documents and the rejected lines."""
+    """Write the orders collection as compressed JSON Lines, whose repeated field names would otherwise
+    make up most of the files, and read it back with its declared schema; returns the documents and the
+    rejected lines."""
     t = read_sales_tables(spark, source_dir)
     path = scratch_path(spark, "orders-json")
-    version = write_collection(orders_collection(t.order_headers, t.order_details, t.payments), path, "json")
+    version = write_collection(orders_collection(t.order_headers, t.order_details, t.payments), path, "json",
+                               {"compression": "gzip"})
     return read_json_documents(spark, version, ORDERS_COLLECTION, f"{path}-parsed")
 
 

@@ -7,6 +7,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from docshift import jobs
 from docshift.model import SOURCE_SCHEMAS
 from docshift.plans.migration import build_collections
 from docshift.plans.quality import collection_checks
@@ -35,6 +36,14 @@ def _exchanges(df):
     return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\nArguments: (\w+\(.*?\)),", plan)
 
 
+def test_documents_are_written_as_compressed_json(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "scratch_path", lambda *_: str(tmp_path / "orders"))
+    documents, _ = jobs.orders_collection_json(spark, sf0001)
+    files = list((tmp_path / "orders").glob("v-*/part-*"))
+    assert files and all(f.name.endswith(".json.gz") for f in files)
+    assert documents.count() == spark.read.parquet(f"{sf0001}/order_headers.parquet").count()
+
+
 def test_checks_shuffle_lines_once_and_notice_changes(spark, tables):
     collections = build_collections(tables)
     orders = spark.createDataFrame(collections["orders"].collect(), collections["orders"].schema)
