@@ -17,13 +17,15 @@ def monthly_sales(products: DataFrame, order_headers: DataFrame, order_details:
     exist count; an order or product that is stored twice repeats its lines. Without orders there are no months, so the result is empty.
 
     Lines are summed per order and product line before orders are counted, so that an order counts once however many of
-    its products belong to the line. Products that fill a large share of the lines are spread over several tasks.
+    its products belong to the line. They meet their products first and their orders last: the last join leaves the
+    lines of an order in one task, where they are summed without another shuffle. Products that fill a large share of
+    the lines are spread over several tasks.
     """
     month = F.trunc("orderDate", "month")
     first, last = order_headers.agg(F.min(month), F.max(month)).first()
-    lines = order_details.select("orderNumber", "productCode", line_value().alias("value")).join(
-        order_headers.select("orderNumber", month.alias("month")), "orderNumber")
-    lines = salted_join(lines, products.select("productCode", "productLine"), "productCode", counted=order_details)
+    lines = salted_join(order_details.select("orderNumber", "productCode", line_value().alias("value")),
+                        products.select("productCode", "productLine"), "productCode").drop("productCode")
+    lines = lines.join(order_headers.select("orderNumber", month.alias("month")), "orderNumber")
     sold = (lines.groupBy("productLine", "month", "orderNumber").agg(F.sum("value").alias("value"))
             .groupBy("productLine", "month").agg(F.count(F.lit(1)).alias("orders"), F.sum("value").alias("value")))
     months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month"))

@@ -11,6 +11,7 @@ from docshift import jobs
 from docshift.model import SOURCE_SCHEMAS
 from docshift.plans.migration import build_collections
 from docshift.plans.quality import collection_checks
+from docshift.plans.trends import monthly_sales
 from docshift.sources.tables import SalesTables
 
 
@@ -36,6 +37,12 @@ def _exchanges(df):
     return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\nArguments: (\w+\(.*?\)),", plan)
 
 
+def test_months_sum_orders_where_they_were_joined(tables):
+    report = monthly_sales(tables.products, tables.order_headers, tables.order_details)
+    assert [(r["month"].month, r["numberOfOrders"], r["orderValue"]) for r in report.orderBy("month").collect()] == [(1, 1, D(28)), (2, 1, D(14))]
+    assert not any("orderNumber" in how and "productLine" in how for _, how in _exchanges(report))
+
+
 def test_documents_are_written_as_compressed_json(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "scratch_path", lambda *_: str(tmp_path / "orders"))
     documents, _ = jobs.orders_collection_json(spark, sf0001)
