@@ -175,15 +175,13 @@ def enriched_lines(order_details: DataFrame, order_headers: DataFrame, customers
     """The sales fact table: each line of an existing order with order, customer and product
     fields, its value and its unit margin (null without product).
 
-    Orders meet their customers first (order-sized join), so the line-sized data is shuffled
-    once by orderNumber and once by productCode, with the lines of hot products spread over
-    salts."""
+    Lines meet their products while they are narrow, with the lines of hot products spread over
+    salts. Orders take up their customers on their own (order-sized join), so the names and
+    countries reach the lines in the last join and are never shuffled with them."""
     orders = (order_headers.select("orderNumber", "orderDate", "status", "customerNumber")
               .join(customers.select("customerNumber", "customerName", "country"), "customerNumber", "left"))
-    lines = order_details.join(orders, "orderNumber", "inner")
-    with_products = salted_join(lines, products.select("productCode", "productLine", "buyPrice"),
-                                "productCode", "left", counted=order_details)
-    return with_products.select(
+    lines = salted_join(order_details, products.select("productCode", "productLine", "buyPrice"), "productCode", "left")
+    return lines.join(orders, "orderNumber", "inner").select(
         "orderNumber", "orderLineNumber", "orderDate", "status", "customerNumber", "customerName",
         "country", "productCode", "productLine", "quantityOrdered", "priceEach", "buyPrice",
         total(line_value()).alias("lineValue"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docshift import jobs
 from docshift.model import SOURCE_SCHEMAS
+from docshift.plans.lookups import enriched_lines
 from docshift.plans.migration import build_collections
 from docshift.plans.quality import collection_checks
 from docshift.plans.trends import monthly_sales
@@ -37,6 +38,12 @@ def _exchanges(df):
     return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\nArguments: (\w+\(.*?\)),", plan)
 
 
+def test_lines_meet_products_before_they_carry_customers(tables):
+    by_product = [sent for sent, how in _exchanges(enriched_lines(tables.order_details, tables.order_headers, tables.customers, tables.products))
+                  if "productCode" in how]
+    assert by_product and not any("customerName" in sent for sent in by_product)
+
+
 def test_months_sum_orders_where_they_were_joined(tables):
     report = monthly_sales(tables.products, tables.order_headers, tables.order_details)
     assert [(r["month"].month, r["numberOfOrders"], r["orderValue"]) for r in report.orderBy("month").collect()] == [(1, 1, D(28)), (2, 1, D(14))]
