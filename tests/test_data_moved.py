@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from docshift import jobs
 from docshift.model import SOURCE_SCHEMAS
+from docshift.plans.documents import product_sales_doc
+from docshift.plans.incremental import merge_by_key
 from docshift.plans.lookups import enriched_lines
 from docshift.plans.migration import build_collections
-from docshift.plans.quality import collection_checks
+from docshift.plans.quality import collection_checks, source_violations
 from docshift.plans.trends import monthly_sales
 from docshift.sources.tables import SalesTables
 
@@ -74,3 +76,12 @@ def test_checks_shuffle_lines_once_and_notice_changes(spark, tables):
     assert not lines_ok(orders.withColumn("orderDetails", F.when(one, dearer).otherwise(F.col("orderDetails"))))
     # The line of order 9 belongs to no order, so a document that holds it is wrong although the source has the same line.
     assert not lines_ok(orders.withColumn("orderNumber", F.when(one, F.lit(1)).otherwise(F.lit(9)).cast("bigint")))
+
+
+def test_merging_without_a_list_of_changes_shuffles_keys_only(spark):
+    current = spark.createDataFrame([(1, "old"), (2, "kept"), (None, "no key")], "k int, text string")
+    fresh = spark.createDataFrame([(1, "new"), (3, "first")], "k int, text string")
+    merged = merge_by_key(current, fresh, "k", fresh)
+    assert sorted(r["text"] for r in merged.collect()) == ["first", "kept", "new", "no key"]
+    assert sorted(r["text"] for r in merge_by_key(current, fresh, "k").collect()) == ["first", "kept", "new", "no key"]
+    assert not any("text" in sent for sent, _ in _exchanges(merged))
