@@ -21,6 +21,15 @@ SALT = "__salt"
 HOT = "__hot"
 
 
+def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows of ``df`` dealt out by ``keys`` over ``spark.sql.shuffle.partitions`` tasks.
+
+    Before a grouping that hardly reduces its input, this bounds what one task holds in memory: without it
+    the first pass groups a whole file split, however well the file is compressed. The number of tasks is
+    named, so adaptive execution does not merge them again."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def hot_keys(big: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding at least ``share`` of the rows of ``big`` (at most ``1 / share`` rows), each
     with the number of sub-keys its rows are spread over."""

@@ -25,7 +25,7 @@ from docshift.functions import (
     total,
 )
 from docshift.model import TOTAL
-from docshift.operators.skew import salted_join
+from docshift.operators.skew import salted_join, spread_rows
 from docshift.plans.relational import mean_margin, price_sums
 
 CAR_LINES = ("Classic Cars", "Vintage Cars")
@@ -155,12 +155,19 @@ def office_sales_doc(employees: DataFrame, customers: DataFrame, orders: DataFra
 def product_sales_doc(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per sold product: distinct orders, total quantity and distinct customers over the line
     items embedded in order documents. Items are reduced per product before the product
-    documents are joined, so a hot product never meets a skewed join."""
+    documents are joined, so a hot product never meets a skewed join.
+
+    Orders and customers are counted apart, each over rows dealt out by what it counts: nearly every item is
+    a pair of its own, which one task could not hold for a whole file of documents."""
     items = _line_items(orders, "productCode", "quantityOrdered")
-    per_product = (items.groupBy("productCode")
-                   .agg(F.count_distinct("orderNumber").alias("numberOfOrders"),
-                        F.sum("quantityOrdered").alias("totalQuantityOrdered"),
-                        F.count_distinct("customerNumber").alias("numberOfDistinctCustomers")))
+    per_order = (spread_rows(items.drop("customerNumber"), "orderNumber").groupBy("orderNumber", "productCode")
+                 .agg(F.sum("quantityOrdered").alias("quantity")))
+    buyers = spread_rows(items.select("customerNumber", "productCode"), "customerNumber", "productCode").distinct()
+    per_product = (per_order.groupBy("productCode")
+                   .agg(F.count("orderNumber").alias("numberOfOrders"),
+                        F.sum("quantity").alias("totalQuantityOrdered"))
+                   .join(buyers.groupBy("productCode").agg(F.count("customerNumber").alias("numberOfDistinctCustomers")),
+                         "productCode"))
     return (per_product.join(products.select("productCode", "productName"), "productCode", "inner")
             .select("productCode", "productName",
                     F.col("numberOfOrders").cast("bigint"),

@@ -85,3 +85,11 @@ def test_merging_without_a_list_of_changes_shuffles_keys_only(spark):
     assert sorted(r["text"] for r in merged.collect()) == ["first", "kept", "new", "no key"]
     assert sorted(r["text"] for r in merge_by_key(current, fresh, "k").collect()) == ["first", "kept", "new", "no key"]
     assert not any("text" in sent for sent, _ in _exchanges(merged))
+
+
+def test_products_of_documents_are_counted_over_rows_dealt_out(tables):
+    orders = build_collections(tables)["orders"]
+    again = orders.where("orderNumber = 1").withColumn("customerNumber", F.lit(2).cast("bigint"))
+    report = product_sales_doc(orders.unionAll(again), tables.products)
+    assert [tuple(r)[2:] for r in report.collect()] == [(2, 10, 2)]
+    assert not any("gid" in sent for sent, _ in _exchanges(report))
