@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from docshift.functions import array_size
 from docshift.operators import unwind_items
 from docshift.operators.bags import LEFT, RIGHT, match_rows
+from docshift.operators.skew import spread_rows
 from docshift.sources.tables import SalesTables
 
 KEY_COLUMNS = (
@@ -66,11 +67,14 @@ def source_violations(tables: SalesTables) -> DataFrame:
         parts.append(stats.select(*_row(table, key, "key_repeated", F.col("repeated"))))
     for table in BAG_TABLES:
         df = t[table]
-        repeats = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        repeats = spread_rows(df, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         parts.append(repeats.agg(F.sum(F.col("n") - 1).alias("v"))
                      .select(*_row(table, "*", "row_repeated", F.col("v"))))
     for table, column, ref_table, ref_key in REFERENCES:
-        keys = t[ref_table].select(F.col(ref_key).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
+        keys = t[ref_table].select(F.col(ref_key).alias("__ref")).where(F.col("__ref").isNotNull())
+        if ref_table == "order_headers":  # never small enough to be sent to every task, so all lines are sorted to meet it
+            keys = spread_rows(keys, "__ref")
+        keys = keys.distinct()
         values = t[table].select(column).where(F.col(column).isNotNull())
         missing = values.join(keys, values[column] == keys["__ref"], "left_anti")
         parts.append(missing.agg(F.count(F.lit(1)).alias("v"))

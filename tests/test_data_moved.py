@@ -93,3 +93,11 @@ def test_products_of_documents_are_counted_over_rows_dealt_out(tables):
     report = product_sales_doc(orders.unionAll(again), tables.products)
     assert [tuple(r)[2:] for r in report.collect()] == [(2, 10, 2)]
     assert not any("gid" in sent for sent, _ in _exchanges(report))
+
+
+def test_repeated_lines_are_grouped_after_they_were_dealt_out(tables):
+    report = source_violations(tables)
+    found = {tuple(r)[:3]: r["violations"] for r in report.collect()}
+    assert found["order_details", "*", "row_repeated"] == found["order_details", "orderNumber", "ref_missing"] == 1
+    whole = [sent for sent, _ in _exchanges(report) if "orderLineNumber" in sent]
+    assert whole and not any("count" in sent for sent in whole)
