@@ -3,12 +3,10 @@
 The input streams are unioned into one stream of tagged rows, so a single query owns one
 checkpoint and every micro-batch sees the rows of all tables that arrived together.
 
-Rows received so far are kept in bucketed tables (``docshift.sources.buckets``), each row
-tagged with the id of the micro-batch that brought it. Appending a batch rewrites only the
-buckets its rows fall in and first drops rows carrying the same batch id, so a batch replayed
-after a failure replaces its own earlier rows instead of duplicating them. Every
-``compact_every`` updates a table is rewritten whole, which bounds how many versions readers
-must look through.
+Rows received so far are kept in tables to which every micro-batch adds a version of its own,
+``v-<number>-<id>-<batch>``, with only its rows. A batch replayed after a failure adds a newer version,
+which readers take in place of the earlier one. Every ``compact_every`` updates a table is rewritten
+whole, sorted into buckets, which bounds how many versions readers must look through.
 """
 
 from __future__ import annotations
@@ -17,9 +15,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from docshift.sources.buckets import incremental_versions, read_buckets, touched_buckets, write_buckets
+from docshift.sources.buckets import BUCKET, bucket_of, incremental_versions, read_buckets, touched_buckets, write_buckets
+from docshift.sources.collections import committed_versions, new_version_name
 
 TAG = "__table"
 BATCH = "__batch"
@@ -68,29 +67,53 @@ def replace_in_buckets(spark: SparkSession, path: str, rows: DataFrame, key: str
 
 def append_batch(spark: SparkSession, path: str, rows: DataFrame, key: str, buckets: int,
                  schema: StructType, batch_id: int, compact_every: int = 32) -> None:
-    """Add one micro-batch's rows to the bucketed table of rows received so far, replacing any
-    rows an earlier attempt of the same batch left there."""
+    """Add one micro-batch's rows to the table of rows received so far, replacing any rows an
+    earlier attempt of the same batch left there. Only the new rows are written, unless the table
+    is due for compaction."""
     tagged = with_batch(schema)
     new = rows.select(*schema.fieldNames(), F.lit(batch_id).cast("bigint").alias(BATCH))
-    full = incremental_versions(spark, path) >= compact_every
-    scope = None if full else touched_buckets(new, key, buckets)
-    if scope == []:
+    version = f"{path}/{new_version_name(spark, path)}-{batch_id}"
+    if incremental_versions(spark, path) < compact_every:
+        new.write.mode("errorifexists").parquet(version)
         return
-    current = read_buckets(spark, path, tagged, scope).where(F.col(BATCH) != F.lit(batch_id))
-    write_buckets(current.unionByName(new), path, key, buckets, full=full)
+    everything = _all_received(spark, path, tagged).where(F.col(BATCH) != batch_id).unionByName(new)
+    (everything.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", BUCKET)
+     .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{version}-full"))
+
+
+def _all_received(spark: SparkSession, path: str, tagged: StructType, only: list[int] | None = None) -> DataFrame:
+    """Rows of all batches, each from its newest version. Buckets not in ``only`` may be left out."""
+    newest: dict[int, str] = {}
+    full = None
+    for version in reversed(committed_versions(spark, path)):
+        if version.endswith("-full"):
+            full = f"{path}/{version}"
+            break
+        newest.setdefault(int(version.rsplit("-", 1)[1]), f"{path}/{version}")
+    rows = spark.read.schema(tagged).parquet(*newest.values()) if newest else spark.createDataFrame([], tagged)
+    if full is None:
+        return rows
+    old = spark.read.schema(StructType([*tagged.fields, StructField(BUCKET, IntegerType())])).parquet(full).where(~F.col(BATCH).isin(list(newest)))
+    return rows.unionByName((old if only is None else old.where(F.col(BUCKET).isin(only))).drop(BUCKET))
 
 
 def received(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int,
-             keys: DataFrame | None = None, key_column: str | None = None) -> DataFrame:
-    """Rows received so far, or only those whose ``key`` is among ``keys`` (reading only
-    their buckets)."""
+             keys: DataFrame | None = None, since: int | None = None) -> DataFrame:
+    """Rows received so far; only those whose ``key`` is among ``keys``, or only those of batches
+    after ``since``."""
     tagged = with_batch(schema)
     if keys is None:
-        return read_buckets(spark, path, tagged).select(*schema.fieldNames())
-    wanted = keys.select(F.col(key_column or key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    rows = read_buckets(spark, path, tagged, touched_buckets(wanted, key, buckets))
+        rows = _all_received(spark, path, tagged)
+        return (rows if since is None else rows.where(F.col(BATCH) > since)).select(*schema.fieldNames())
+    wanted = keys_of(keys, key)
+    rows = _all_received(spark, path, tagged, touched_buckets(wanted, key, buckets))
     return rows.join(wanted, key, "left_semi").select(*schema.fieldNames())
 
 
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The newest batch whose rows a table has received; -1 if none."""
+    return max((int(v.removesuffix("-full").rsplit("-", 1)[1]) for v in committed_versions(spark, path)), default=-1)
+
+
 def keys_of(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
     return df.select(F.col(column).alias(alias or column)).where(F.col(alias or column).isNotNull()).distinct()
