@@ -5,12 +5,13 @@ from decimal import Decimal as D
 
 import pytest
 
-from docshift.model import ORDER_DETAILS, ORDER_HEADERS, ORDERS_COLLECTION, PAYMENTS
+from docshift.model import ORDER_DETAILS, ORDER_HEADERS, ORDERS_COLLECTION, PAYMENTS, SOURCE_SCHEMAS
 from docshift.plans.migration import orders_collection
+from docshift.plans.relational import product_sales
 from docshift.session import scratch_path
 from docshift.sources.collections import committed_versions
 from docshift.streaming import jobs
-from docshift.streaming.jobs import read_published, update_orders_collection
+from docshift.streaming.jobs import read_published, update_orders_collection, update_product_sales
 from docshift.streaming.staging import append_batch, received
 
 SCHEMAS = {"order_headers": ORDER_HEADERS, "order_details": ORDER_DETAILS, "payments": PAYMENTS}
@@ -94,3 +95,11 @@ def test_received_rows_are_written_once(spark, compact_every):
     if compact_every > 1:
         newest = spark.read.parquet(f"{path}/{committed_versions(spark, path)[1]}")
         assert newest.count() == 3  # not the rows of the batch before, though in the same bucket
+
+
+def test_product_report_follows_large_and_small_updates(spark):
+    schema = SOURCE_SCHEMAS["products"]
+    products = _frame(spark, schema, [{"productCode": f"P{n}", "productName": f"Plane {n}"} for n in range(8)])
+    _run(spark, lambda *paths: update_product_sales(spark, products, *paths), ["order_headers", "order_details"],
+         lambda out, headers, lines: _same(read_published(spark, out, product_sales(products, lines, headers).schema),
+                                           product_sales(products, lines, headers)))
